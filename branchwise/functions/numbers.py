@@ -12,21 +12,32 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HUNDRED = F.lit(Decimal(100))
+WIDE = "decimal(38,6)"
 
 
 def pct(numerator: Column, denominator: Column) -> Column:
     """``numerator / denominator`` as a percentage text such as ``'-20.00 %'``.
 
-    NULL when either side is NULL or the divisor is zero.
+    Rounded half up to hundredths of a percent, exactly.  Spark's decimal division
+    keeps only six decimals once operands are wide, and rounding that rounded value
+    again can turn 61.664999… % into 61.67 %.  So the number of half-hundredths is
+    found by exact integral division (subtracting the remainder first), then halved
+    with the half rounded up.  NULL when either side is NULL or the divisor is zero.
     """
-    ratio = F.try_divide(numerator, denominator)
-    return F.concat(F.format_number(F.round(ratio * HUNDRED, 2), 2), F.lit(" %"))
+    num = numerator.cast(WIDE)
+    den = denominator.cast(WIDE)
+    scaled = (F.abs(num) * 20000).cast(WIDE)
+    divisor = F.abs(den)
+    halves = F.try_divide((scaled - F.try_mod(scaled, divisor)).cast(WIDE), divisor)
+    cents = F.floor(F.try_divide(halves + 1, F.lit(2)))
+    signed = F.when((num < 0) != (den < 0), -cents).otherwise(cents)
+    value = F.try_divide(signed.cast("decimal(38,0)"), F.lit(Decimal(100)))
+    return F.when(den != 0, F.concat(F.format_number(value, 2), F.lit(" %")))
 
 
 def as_figure(c: Column) -> Column:
     """Widens any report number to decimal(38,6) so every numeric type shows alike."""
-    return c.cast("decimal(38,6)")
+    return c.cast(WIDE)
 
 
 def display_number(c: Column) -> Column:
