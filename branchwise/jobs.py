@@ -14,7 +14,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from branchwise.functions.clock import resolve_as_of
-from branchwise.plans.catalog import BY_KEY
+from branchwise.operators import burst, delivery, display
+from branchwise.operators.render import build_reports
+from branchwise.operators.render import report_sections as _report_sections
+from branchwise.operators.trends import trend_series as _trend_series
+from branchwise.plans import daily_run
+from branchwise.plans.catalog import BY_KEY, REPORTS, TRENDS
+from branchwise.sources import stores
 from branchwise.sources.tables import Tables
 from branchwise.sources.tables import load_sources as _load_sources
 
@@ -83,3 +89,105 @@ loan_trend = _report_job("loan_trend")
 def load_sources(spark: SparkSession, path: str) -> DataFrame:
     """Reads and checks all twelve source tables; one row per table with its row count."""
     return _load_sources(Tables(spark, path))
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def minimum_deposit_slice(spark: SparkSession, path: str, as_of: str | datetime | None = None) -> DataFrame:
+    """The deposit variance with NULL figures filled, rows numbered per branch by group,
+    and a total row per branch."""
+    tables = Tables(spark, path)
+    return burst.deposit_slice(BY_KEY["deposit_budget_variance"].build(tables, None))
+
+
+def trend_series(spark: SparkSession, path: str, as_of: str | datetime | None = None) -> DataFrame:
+    """Both balance trends as ordered points per branch, in millions, with chart labels."""
+    tables, when = run_context(spark, path, as_of)
+    return _trend_series(BY_KEY["deposit_trend"].build(tables, when),
+                         BY_KEY["loan_trend"].build(tables, when))
+
+
+def report_row_counts(spark: SparkSession, path: str, as_of: str | datetime | None = None) -> DataFrame:
+    """Control summary: detail rows per report (and trend) and branch in the run."""
+    tables, when = run_context(spark, path, as_of)
+    reports = build_reports(tables, when)
+    return _union([burst.row_counts(spec.key, reports[spec.key]) for spec in REPORTS + TRENDS])
+
+
+def report_totals(spark: SparkSession, path: str, as_of: str | datetime | None = None) -> DataFrame:
+    """For every report with a group column, the per-branch total of each numeric column."""
+    tables, when = run_context(spark, path, as_of)
+    reports = build_reports(tables, when)
+    return _union([burst.column_totals(spec.key, reports[spec.key])
+                   for spec in REPORTS if burst.GROUP in reports[spec.key].columns])
+
+
+def cell_display(spark: SparkSession, path: str, as_of: str | datetime | None = None) -> DataFrame:
+    """Every budget mart figure as a report cell shows it."""
+    return display.cell_display(Tables(spark, path)["budget_marts"])
+
+
+def recipient_directory(spark: SparkSession, path: str, as_of: str | datetime | None = None) -> DataFrame:
+    """The manager list cleaned into one recipient row per usable entry."""
+    return delivery.recipient_directory(Tables(spark, path)["manager_directory"])
+
+
+def recipient_addresses(spark: SparkSession, path: str, as_of: str | datetime | None = None) -> DataFrame:
+    """Each recipient's clean address list and mail header line."""
+    return delivery.recipient_addresses(recipient_directory(spark, path))
+
+
+def branch_greetings(spark: SparkSession, path: str, as_of: str | datetime | None = None) -> DataFrame:
+    """One greeting per recipient row, numbered per branch."""
+    return delivery.branch_greetings(recipient_directory(spark, path))
+
+
+def branch_keys(spark: SparkSession, path: str, as_of: str | datetime | None = None) -> DataFrame:
+    """The branches in any report or trend of the run, with directory and manager flags."""
+    tables, when = run_context(spark, path, as_of)
+    counts = report_row_counts(spark, path, when)
+    recipients = delivery.recipient_directory(tables["manager_directory"])
+    return display.branch_keys(counts, tables["branch_directory"], recipients)
+
+
+def report_sections(spark: SparkSession, path: str, as_of: str | datetime | None = None) -> DataFrame:
+    """Every report and both trends rendered as one titled, numbered HTML table per branch."""
+    tables, when = run_context(spark, path, as_of)
+    return daily_run.all_sections(tables, when)
+
+
+def branch_documents(spark: SparkSession, path: str, as_of: str | datetime | None = None) -> DataFrame:
+    """One assembled document per branch: greetings, then every section in order."""
+    tables, when = run_context(spark, path, as_of)
+    return daily_run.documents_from(daily_run.all_sections(tables, when), tables)
+
+
+def delivery_manifest(spark: SparkSession, path: str, as_of: str | datetime | None = None) -> DataFrame:
+    """Every recipient row with whether its branch has a document, and its section count."""
+    tables, when = run_context(spark, path, as_of)
+    recipients = delivery.recipient_directory(tables["manager_directory"])
+    return delivery.delivery_manifest(recipients, branch_documents(spark, path, when))
+
+
+def section_store_roundtrip(spark: SparkSession, path: str, as_of: str | datetime | None = None) -> DataFrame:
+    """Writes the run's sections to the section store (replacing it) and reads them back."""
+    tables, when = run_context(spark, path, as_of)
+    return daily_run.store_sections(spark, tables, when, stores.run_folder(spark, when))
+
+
+def document_store_roundtrip(spark: SparkSession, path: str, as_of: str | datetime | None = None) -> DataFrame:
+    """Writes one document per branch to the document store (replacing it) and reads them back."""
+    tables, when = run_context(spark, path, as_of)
+    sections = daily_run.all_sections(tables, when)
+    return daily_run.store_documents(spark, sections, tables, stores.run_folder(spark, when))
+
+
+def daily_branch_outbox(spark: SparkSession, path: str, as_of: str | datetime | None = None) -> DataFrame:
+    """The whole daily run, written to its stores; returns the outbox as written."""
+    tables, when = run_context(spark, path, as_of)
+    return daily_run.run_daily(spark, tables, when)
