@@ -40,15 +40,17 @@ def as_figure(c: Column) -> Column:
     return c.cast(WIDE)
 
 
-def display_number(c: Column) -> Column:
-    """A report cell: NULL shows as ``0``, a whole value as ``1,234``, any other value
-    rounded half up to two decimals as ``1,234.50``."""
-    x = as_figure(c)
-    return (
-        F.when(x.isNull(), F.lit("0"))
-        .when(x == F.floor(x), F.format_number(x, 0))
-        .otherwise(F.format_number(F.round(x, 2), 2))
-    )
+def display_number_sql(expr: str) -> str:
+    """SQL text of a report cell: NULL shows as ``0``, a whole value as ``1,234``, any
+    other value rounded half up to two decimals as ``1,234.50``."""
+    x = f"CAST({expr} AS DECIMAL(38,6))"
+    return (f"CASE WHEN {x} IS NULL THEN '0' WHEN {x} = floor({x}) THEN format_number({x}, 0) "
+            f"ELSE format_number(round({x}, 2), 2) END")
+
+
+def display_number(name: str) -> Column:
+    """The report cell text of the numeric column ``name`` (see ``display_number_sql``)."""
+    return F.expr(display_number_sql(f"`{name}`"))
 
 
 def millions(balance: Column) -> Column:

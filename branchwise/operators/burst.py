@@ -56,11 +56,12 @@ def branch_keys(df: DataFrame) -> DataFrame:
     return df.select(branch_key(df).alias(BRANCH)).distinct()
 
 
-def row_order(df: DataFrame, order_by: Sequence[str] = (), skip: Iterable[str] = ()) -> list[Column]:
+def row_order(columns: Sequence[str], order_by: Sequence[str] = (),
+              skip: Iterable[str] = ()) -> list[Column]:
     """A total order for a report's rows: its declared keys, then every other column,
     ascending with NULLs first.  Ties between identical rows do not change the output."""
     skipped = set(skip)
-    rest = [c for c in df.columns if c not in order_by and c not in skipped]
+    rest = [c for c in columns if c not in order_by and c not in skipped]
     return [F.col(c).asc_nulls_first() for c in list(order_by) + rest]
 
 
@@ -72,7 +73,7 @@ def with_row_numbers(df: DataFrame, order_by: Sequence[str] = (), name: str = "r
     but never runs out of memory.
     """
     key = branch_key(df)
-    w = Window.partitionBy(key).orderBy(*row_order(df, order_by))
+    w = Window.partitionBy(key).orderBy(*row_order(df.columns, order_by))
     return df.withColumn(name, F.row_number().over(w))
 
 

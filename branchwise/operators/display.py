@@ -24,7 +24,7 @@ def cell_display(marts: DataFrame) -> DataFrame:
         *[F.col(c).cast(WIDE).alias(c) for c in fields],
     )
     long = wide.unpivot(["mart", BRANCH, "grp"], fields, "field", "value")
-    return long.select("mart", BRANCH, "grp", "field", display_number(F.col("value")).alias("shown"))
+    return long.select("mart", BRANCH, "grp", "field", display_number("value").alias("shown"))
 
 
 def branch_keys(row_counts: DataFrame, directory: DataFrame, recipients: DataFrame) -> DataFrame:

@@ -61,8 +61,7 @@ def write_sections(sections: DataFrame, path: str) -> None:
 
 def read_sections(spark: SparkSession, path: str) -> DataFrame:
     """``(ac_branch, ordinal, html)`` for every stored section."""
-    stored = (spark.read.schema("html string, ac_branch string, ordinal int")
-              .option("wholetext", True).text(path))
+    stored = spark.read.schema("html string, ac_branch string, ordinal int").text(path, wholetext=True)
     return stored.select("ac_branch", "ordinal", _strip_newline(F.col("html")).alias("html"))
 
 
@@ -75,7 +74,7 @@ def write_documents(documents: DataFrame, path: str) -> None:
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """``(ac_branch, html)`` for every stored document."""
-    stored = spark.read.schema("html string, ac_branch string").option("wholetext", True).text(path)
+    stored = spark.read.schema("html string, ac_branch string").text(path, wholetext=True)
     return stored.select("ac_branch", _strip_newline(F.col("html")).alias("html"))
 
 
