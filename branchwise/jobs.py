@@ -86,7 +86,7 @@ deposit_trend = _report_job("deposit_trend")
 loan_trend = _report_job("loan_trend")
 
 
-def load_sources(spark: SparkSession, path: str) -> DataFrame:
+def load_sources(spark: SparkSession, path: str, as_of: str | datetime | None = None) -> DataFrame:
     """Reads and checks all twelve source tables; one row per table with its row count."""
     return _load_sources(Tables(spark, path))
 
