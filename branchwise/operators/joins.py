@@ -19,11 +19,40 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 500_000
 
 
+def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    Runs one count, stopped after ``max_rows + 1`` rows; it reads only what the filters
+    and column pruning leave of the scan.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
+    """``df`` with a broadcast hint when a count proves it has at most ``max_rows`` rows."""
+    return F.broadcast(df) if is_small(df, max_rows) else df
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` written once to the session's checkpoint folder and read from there.
+
+    Used for a small intermediate result that two later joins read, so the large scan
+    behind it runs once and a lost executor recomputes nothing before it.
+    """
+    from branchwise.sources.stores import output_root
+
+    output_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def lookup_matching(small: DataFrame, large: DataFrame, small_key: str, large_key: str) -> DataFrame:
+    """The rows of ``large`` whose key occurs in ``small``, for a later outer join.
 
-    Runs one count over ``df``; the count reads only what the filters and column
-    pruning leave of the scan.
+    Spark can broadcast only the right side of a left outer join, so a small left side
+    would otherwise shuffle the whole large right side.  Semi-joining the large side
+    with the broadcast distinct keys of the small side reads it once, without a shuffle,
+    and leaves a side as small as the keys, which the outer join then broadcasts.
+    Use it only when ``small`` is proven small.
     """
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+    keys = F.broadcast(small.select(F.col(small_key).alias("_key")).distinct())
+    return large.join(keys, large[large_key] == keys["_key"], "left_semi")

@@ -34,6 +34,8 @@ def output_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     configured = sc.getConf().get(CHECKPOINT_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
     if configured:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
     if sc.master.startswith("local"):
         folder = tempfile.mkdtemp(prefix="branchwise-")
