@@ -56,6 +56,16 @@ def branch_keys(df: DataFrame) -> DataFrame:
     return df.select(branch_key(df).alias(BRANCH)).distinct()
 
 
+def branch_split(df: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
+    """The report split by branch: hash-partitioned on the branch key and sorted within
+    each partition by branch, then in the report's order.  A partition holds whole
+    branches, so a writer or a per-partition consumer sees each branch's rows together
+    and in order.  A branch with no rows gets no slice.
+    """
+    key = branch_key(df)
+    return df.repartition(key).sortWithinPartitions(key, *row_order(df.columns, order_by))
+
+
 def row_order(columns: Sequence[str], order_by: Sequence[str] = (),
               skip: Iterable[str] = ()) -> list[Column]:
     """A total order for a report's rows: its declared keys, then every other column,

@@ -58,6 +58,8 @@ def run_daily(spark: SparkSession, tables: Mapping[str, DataFrame], as_of: datet
 
     Columns: ``ac_branch, firstname, addresses, subject, html, n_sections``.
     """
+    if hasattr(tables, "preload"):
+        tables.preload()
     for name in SOURCE_SCHEMAS:
         tables[name]
     folder = folder or stores.run_folder(spark, as_of)

@@ -8,7 +8,8 @@ changed upstream feed fails the run instead of producing wrong branch figures.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,6 +63,16 @@ class Tables(Mapping[str, DataFrame]):
             self._frames[name] = read_table(self.spark, self.path, name)
         return self._frames[name]
 
+    def preload(self, names: Iterable[str] = tuple(SOURCE_SCHEMAS)) -> Tables:
+        """Reads and checks several tables at once; each read waits on its file footer,
+        so the reads overlap instead of queueing one after another."""
+        todo = [n for n in names if n not in self._frames]
+        if self.path is not None and todo:
+            with ThreadPoolExecutor(max_workers=len(todo)) as pool:
+                frames = pool.map(lambda n: read_table(self.spark, self.path, n), todo)
+                self._frames.update(zip(todo, frames))
+        return self
+
     def __iter__(self) -> Iterator[str]:
         return iter(SOURCE_SCHEMAS)
 
@@ -75,6 +86,7 @@ def load_sources(tables: Tables) -> DataFrame:
     Reading every table also checks every schema, so this is the run's load check.
     The counts are one aggregate per table, unioned into one plan and run as one job.
     """
+    tables.preload()
     parts = [
         tables[name].groupBy().agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"),

@@ -81,3 +81,19 @@ def test_totals_equal_sum_of_details(spark, rows):
     for branch in {b for b, _ in rows}:
         numbers = sorted(r.row_no for r in sliced if r.ac_branch == branch)
         assert numbers == list(range(1, len(numbers) + 1))
+
+
+def test_branch_split_keeps_branches_whole_and_ordered(spark):
+    from pyspark.sql import functions as F
+
+    rows = [{"mart": "NII", "branch": b, "grp": f"g{i}", "total_desc": f"t{i}", "sn": (7 * i) % 5}
+            for i, b in enumerate(["AAA", "BBB", "AAA", "CCC", "BBB", "AAA"])]
+    report = marts.net_interest_income(tables(spark, budget_marts=rows))
+    split = burst.branch_split(report, ("sn",)).withColumn("part", F.spark_partition_id()).collect()
+    assert len(split) == len(rows)
+    parts = {}
+    for r in split:
+        parts.setdefault(r.ac_branch, set()).add(r.part)
+    assert all(len(p) == 1 for p in parts.values())
+    aaa = [r.sn for r in split if r.ac_branch == "AAA"]
+    assert aaa == sorted(aaa)
