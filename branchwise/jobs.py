@@ -161,6 +161,18 @@ def report_sections(spark: SparkSession, path: str, as_of: str | datetime | None
     return daily_run.all_sections(tables, when)
 
 
+def section_sizes(spark: SparkSession, path: str, as_of: str | datetime | None = None) -> DataFrame:
+    """Per branch and section: rows shown and HTML size in bytes.
+
+    Each section, and each branch document, is a single value, so these sizes are what
+    one task must hold when a branch's pack is assembled; this is the run's own gauge
+    of its largest values.
+    """
+    sections = report_sections(spark, path, as_of)
+    return sections.selectExpr(
+        "ac_branch", "ordinal", "n_rows", "CAST(octet_length(html) AS BIGINT) AS html_bytes")
+
+
 def branch_documents(spark: SparkSession, path: str, as_of: str | datetime | None = None) -> DataFrame:
     """One assembled document per branch: greetings, then every section in order."""
     tables, when = run_context(spark, path, as_of)

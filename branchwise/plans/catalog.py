@@ -5,6 +5,9 @@ columns for every branch at once.  Its ``ordinal`` places its section in the bra
 document (trends come last, as section 999).  ``order_by`` lists the columns that
 order its rows within a branch; the other shown columns follow as tie-breakers, so
 the order is total.  Reports with a ``grp`` column get a total row per branch.
+``grows`` marks reports with one row per account, loan, deal, ledger line or
+narrative, whose rows per branch grow with the data; their sections are numbered by
+ranges in parallel rather than one branch per task.
 
 To add a report, write its function and append a ``ReportSpec``.
 """
@@ -32,6 +35,7 @@ class ReportSpec:
     build: Report
     order_by: tuple[str, ...] = ()
     hidden: tuple[str, ...] = field(default=())
+    grows: bool = False
 
 
 REPORTS: tuple[ReportSpec, ...] = (
@@ -42,45 +46,45 @@ REPORTS: tuple[ReportSpec, ...] = (
     ReportSpec("net_interest_income", 5, "Net interest income", marts.net_interest_income,
                order_by=("sn",), hidden=("sn",)),
     ReportSpec("overdraft_utilization", 6, "Overdraft utilisation", loans.overdraft_utilization),
-    ReportSpec("loans_settled", 7, "Loans settled", loans.loans_settled),
-    ReportSpec("loans_disbursed", 8, "Loans disbursed", loans.loans_disbursed),
+    ReportSpec("loans_settled", 7, "Loans settled", loans.loans_settled, grows=True),
+    ReportSpec("loans_disbursed", 8, "Loans disbursed", loans.loans_disbursed, grows=True),
     ReportSpec("income_vs_budget", 9, "Income against budget", marts.income_vs_budget),
     ReportSpec("expenses_vs_budget", 10, "Expenses against budget", marts.expenses_vs_budget),
     ReportSpec("activity_vs_budget", 11, "Digital activity against budget", marts.activity_vs_budget),
-    ReportSpec("cash_position", 12, "Cash position", ledger.cash_position),
+    ReportSpec("cash_position", 12, "Cash position", ledger.cash_position, grows=True),
     ReportSpec("large_debit_movements", 13, "Deposit debits of one million and above",
-               accounts.large_debit_movements, order_by=("dr_cr_movement", "account")),
+               accounts.large_debit_movements, order_by=("dr_cr_movement", "account"), grows=True),
     ReportSpec("large_credit_movements", 14, "Deposit credits of one million and above",
-               accounts.large_credit_movements, order_by=("dr_cr_movement", "account")),
+               accounts.large_credit_movements, order_by=("dr_cr_movement", "account"), grows=True),
     ReportSpec("unmapped_gl_balances", 15, "Balances on the unmapped ledger line",
-               ledger.unmapped_gl_balances),
+               ledger.unmapped_gl_balances, grows=True),
     ReportSpec("teller_transactions", 16, "Teller transactions", transfers.teller_transactions),
     ReportSpec("fund_transfers_by_type", 17, "Fund transfers by type", transfers.fund_transfers_by_type),
     ReportSpec("large_inward_clearing", 18, "Inward clearing of one million and above",
-               transfers.large_inward_clearing),
+               transfers.large_inward_clearing, grows=True),
     ReportSpec("channel_enrollments", 19, "Mobile channel enrolments", transfers.channel_enrollments),
     ReportSpec("remittance_transactions", 20, "Remittance transactions", transfers.remittance_transactions),
     ReportSpec("accounts_opened", 21, "Accounts opened", accounts.accounts_opened),
-    ReportSpec("fixed_deposits_opened", 22, "Term deposits opened", deals.fixed_deposits_opened),
+    ReportSpec("fixed_deposits_opened", 22, "Term deposits opened", deals.fixed_deposits_opened, grows=True),
     ReportSpec("fixed_deposits_maturing", 23, "Term deposits maturing within ten days",
-               deals.fixed_deposits_maturing, order_by=("mat_date", "mmid")),
+               deals.fixed_deposits_maturing, order_by=("mat_date", "mmid"), grows=True),
     ReportSpec("account_kyc_status", 24, "Account and KYC status", accounts.account_kyc_status),
-    ReportSpec("accounts_closed", 25, "Accounts closed", accounts.accounts_closed),
+    ReportSpec("accounts_closed", 25, "Accounts closed", accounts.accounts_closed, grows=True),
     ReportSpec("atm_transactions", 26, "ATM transactions", transfers.atm_transactions),
     ReportSpec("loans_expiring", 27, "Loan limits expiring this week", loans.loans_expiring,
-               order_by=("limit_expirty", "contract")),
-    ReportSpec("letters_of_credit_expired", 28, "Expired letters of credit", deals.letters_of_credit_expired),
-    ReportSpec("acceptances_maturing", 29, "Acceptances maturing this week", deals.acceptances_maturing),
-    ReportSpec("guarantees_expired", 30, "Expired guarantees", deals.guarantees_expired),
+               order_by=("limit_expirty", "contract"), grows=True),
+    ReportSpec("letters_of_credit_expired", 28, "Expired letters of credit", deals.letters_of_credit_expired, grows=True),
+    ReportSpec("acceptances_maturing", 29, "Acceptances maturing this week", deals.acceptances_maturing, grows=True),
+    ReportSpec("guarantees_expired", 30, "Expired guarantees", deals.guarantees_expired, grows=True),
     ReportSpec("loans_closed", 31, "Loans closed", loans.loans_closed,
-               order_by=("closed_date", "segment_desc")),
+               order_by=("closed_date", "segment_desc"), grows=True),
     ReportSpec("deposit_product_movement", 32, "Deposit product movement", ledger.deposit_product_movement),
     ReportSpec("gl_difference", 33, "Ledger difference", ledger.gl_difference),
-    ReportSpec("atm_cash_status", 34, "ATM cash status", accounts.atm_cash_status),
+    ReportSpec("atm_cash_status", 34, "ATM cash status", accounts.atm_cash_status, grows=True),
     ReportSpec("overdrawn_accounts", 35, "Overdrawn accounts", accounts.overdrawn_accounts,
-               order_by=("acc_type", "account")),
+               order_by=("acc_type", "account"), grows=True),
     ReportSpec("pl_transactions", 36, "Transactions by channel and narrative", transfers.pl_transactions,
-               order_by=("txn_mode", "bank_date", "txn_type")),
+               order_by=("txn_mode", "bank_date", "txn_type"), grows=True),
 )
 
 # The two balance trends, charted together as the document's last section.
