@@ -92,10 +92,11 @@ def load_sources(spark: SparkSession, path: str, as_of: str | datetime | None =
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    """Union by column name, built as a balanced tree (see ``render.union_all``)."""
+    if len(parts) == 1:
+        return parts[0]
+    mid = len(parts) // 2
+    return _union(parts[:mid]).unionByName(_union(parts[mid:]))
 
 
 def minimum_deposit_slice(spark: SparkSession, path: str, as_of: str | datetime | None = None) -> DataFrame:
