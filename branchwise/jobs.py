@@ -91,14 +91,6 @@ def load_sources(spark: SparkSession, path: str, as_of: str | datetime | None =
     return _load_sources(Tables(spark, path))
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
-    """Union by column name, built as a balanced tree (see ``render.union_all``)."""
-    if len(parts) == 1:
-        return parts[0]
-    mid = len(parts) // 2
-    return _union(parts[:mid]).unionByName(_union(parts[mid:]))
-
-
 def minimum_deposit_slice(spark: SparkSession, path: str, as_of: str | datetime | None = None) -> DataFrame:
     """The deposit variance with NULL figures filled, rows numbered per branch by group,
     and a total row per branch."""
@@ -117,15 +109,15 @@ def report_row_counts(spark: SparkSession, path: str, as_of: str | datetime | No
     """Control summary: detail rows per report (and trend) and branch in the run."""
     tables, when = run_context(spark, path, as_of)
     reports = build_reports(tables, when)
-    return _union([burst.row_counts(spec.key, reports[spec.key]) for spec in REPORTS + TRENDS])
+    return burst.report_row_counts([(spec.key, reports[spec.key]) for spec in REPORTS + TRENDS])
 
 
 def report_totals(spark: SparkSession, path: str, as_of: str | datetime | None = None) -> DataFrame:
     """For every report with a group column, the per-branch total of each numeric column."""
     tables, when = run_context(spark, path, as_of)
     reports = build_reports(tables, when)
-    return _union([burst.column_totals(spec.key, reports[spec.key])
-                   for spec in REPORTS if burst.GROUP in reports[spec.key].columns])
+    return burst.report_column_totals([(spec.key, reports[spec.key])
+                                       for spec in REPORTS if burst.GROUP in reports[spec.key].columns])
 
 
 def cell_display(spark: SparkSession, path: str, as_of: str | datetime | None = None) -> DataFrame:

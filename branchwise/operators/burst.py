@@ -117,26 +117,55 @@ def deposit_slice(report: DataFrame) -> DataFrame:
     )
 
 
+def union_all(parts: Sequence[DataFrame]) -> DataFrame:
+    """Union of frames with the same columns in the same order, built as a balanced tree:
+    each union re-checks the plan under it, so a chain of n unions costs n² checks."""
+    if len(parts) == 1:
+        return parts[0]
+    mid = len(parts) // 2
+    return union_all(parts[:mid]).union(union_all(parts[mid:]))
+
+
+def report_row_counts(reports: Sequence[tuple[str, DataFrame]]) -> DataFrame:
+    """Detail rows per report and branch: ``(report, ac_branch, rows)``.
+
+    Every report is cut to its name and branch key first, and one aggregate counts
+    them all, so the whole run's counts take one shuffle of partial counts.
+    """
+    keyed = union_all([r.select(F.lit(name).alias("report"), branch_key(r).alias(BRANCH))
+                       for name, r in reports])
+    return keyed.groupBy("report", BRANCH).agg(F.count(F.lit(1)).alias("rows"))
+
+
 def row_counts(name: str, report: DataFrame) -> DataFrame:
     """Detail rows per branch of one report: ``(report, ac_branch, rows)``."""
-    return report.groupBy(branch_key(report).alias(BRANCH)).agg(
-        F.count(F.lit(1)).alias("rows")
-    ).select(F.lit(name).alias("report"), BRANCH, "rows")
+    return report_row_counts([(name, report)])
 
 
-def column_totals(name: str, report: DataFrame) -> DataFrame:
-    """Per branch and numeric column, the total a report's total row carries.
+def report_column_totals(reports: Sequence[tuple[str, DataFrame]]) -> DataFrame:
+    """Per report, branch and numeric column, the total a report's total row carries:
+    ``(report, ac_branch, column_name, total, detail_rows)``.
 
-    NULLs count as 0.  One aggregate by branch computes every column's total, then the
-    columns are unpivoted to ``(report, ac_branch, column_name, total, detail_rows)``.
+    NULLs count as 0.  Each report's numeric columns are unpivoted to one value per row
+    and column before aggregating, so one aggregate serves every report; its partial
+    sums on the map side keep the shuffle to one row per task, report, branch and
+    column.  Reports without numeric columns have no totals.
     """
-    nums = numeric_columns(report)
-    sums = report.groupBy(branch_key(report).alias(BRANCH)).agg(
+    parts = []
+    for name, report in reports:
+        nums = numeric_columns(report)
+        if not nums:
+            continue
+        wide = report.select(
+            F.lit(name).alias("report"), branch_key(report).alias(BRANCH),
+            *[F.coalesce(F.col(c).cast(WIDE), F.lit(0).cast(WIDE)).alias(c) for c in nums])
+        parts.append(wide.unpivot(["report", BRANCH], nums, "column_name", "value"))
+    return union_all(parts).groupBy("report", BRANCH, "column_name").agg(
+        F.sum("value").cast(DecimalType(38, 6)).alias("total"),
         F.count(F.lit(1)).alias("detail_rows"),
-        *[F.sum(F.coalesce(F.col(c).cast(WIDE), F.lit(0).cast(WIDE))).cast(WIDE).alias(c) for c in nums],
-    )
-    long = sums.unpivot([BRANCH, "detail_rows"], nums, "column_name", "total")
-    return long.select(
-        F.lit(name).alias("report"), BRANCH, "column_name",
-        F.col("total").cast(DecimalType(38, 6)).alias("total"), "detail_rows",
     )
+
+
+def column_totals(name: str, report: DataFrame) -> DataFrame:
+    """Per branch and numeric column of one report, the total its total row carries."""
+    return report_column_totals([(name, report)])
