@@ -173,10 +173,14 @@ def branch_documents(spark: SparkSession, path: str, as_of: str | datetime | Non
 
 
 def delivery_manifest(spark: SparkSession, path: str, as_of: str | datetime | None = None) -> DataFrame:
-    """Every recipient row with whether its branch has a document, and its section count."""
+    """Every recipient row with whether its branch has a document, and its section count.
+
+    A branch has a document exactly when it has a section, so the section counts come
+    from the reports' row counts, without rendering the documents.
+    """
     tables, when = run_context(spark, path, as_of)
     recipients = delivery.recipient_directory(tables["manager_directory"])
-    return delivery.delivery_manifest(recipients, branch_documents(spark, path, when))
+    return delivery.delivery_manifest(recipients, daily_run.section_counts(tables, when))
 
 
 def section_store_roundtrip(spark: SparkSession, path: str, as_of: str | datetime | None = None) -> DataFrame:

@@ -18,9 +18,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchwise.operators import delivery
+from branchwise.operators import burst, delivery
 from branchwise.operators.render import build_reports, report_sections
 from branchwise.operators.trends import trend_series
+from branchwise.plans.catalog import REPORTS, TREND_ORDINAL, TRENDS
 from branchwise.sources import stores
 from branchwise.sources.schemas import SOURCE_SCHEMAS
 
@@ -31,6 +32,20 @@ def all_sections(tables: Mapping[str, DataFrame], as_of: datetime) -> DataFrame:
     return report_sections(reports, series)
 
 
+def section_counts(tables: Mapping[str, DataFrame], as_of: datetime) -> DataFrame:
+    """``(ac_branch, n_sections)``: how many sections each branch's document holds.
+
+    A branch gets one section per report with rows for it, and one for the trends when
+    either trend has a point for it.  Counting report rows gives that without rendering
+    any HTML, and Spark prunes the reports down to their branch columns.
+    """
+    reports = build_reports(tables, as_of)
+    named = ([(str(spec.ordinal), reports[spec.key]) for spec in REPORTS]
+             + [(str(TREND_ORDINAL), reports[spec.key]) for spec in TRENDS])
+    counts = burst.report_row_counts(named)
+    return counts.groupBy("ac_branch").agg(F.countDistinct("report").alias("n_sections"))
+
+
 def documents_from(sections: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     recipients = delivery.recipient_directory(tables["manager_directory"])
     return delivery.branch_documents(sections, delivery.branch_greetings(recipients))

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import tempfile
+from collections import Counter
 
 import pytest
 
 from branchwise import jobs
+from branchwise.operators import delivery
 from branchwise.plans.catalog import BY_KEY
 from branchwise.sources.tables import SchemaMismatch, Tables
 from tests.conftest import AS_OF, scale_dir
@@ -55,3 +57,13 @@ def test_no_python_udf_or_cartesian_product(spark):
     plan = plan_of(df)
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_manifest_counts_equal_the_documents(spark, scale):
+    folder = scale_dir(scale)
+    manifest = jobs.delivery_manifest(spark, folder, AS_OF)
+    documents = jobs.branch_documents(spark, folder, AS_OF)
+    recipients = delivery.recipient_directory(Tables(spark, folder)["manager_directory"])
+    from_documents = delivery.delivery_manifest(recipients, documents)
+    assert Counter(map(tuple, manifest.collect())) == Counter(map(tuple, from_documents.collect()))
