@@ -5,32 +5,52 @@ Spark already broadcasts a join side whose estimated size is under
 file-backed lookup the estimate is the file size, which is right.  For a side that is
 small only after a selective filter (the day's clearing debits, the day's term
 deposits) the static estimate is the whole table, so Spark would shuffle the large
-other side too.  ``small_side`` measures such a side with a count and hints the
-broadcast only when the count proves it small; otherwise the plan is left to the
-optimiser, which shuffles both sides on the join key.
+other side too.  ``small_side`` measures such a side with one bounded aggregate of
+its rows and bytes and hints the broadcast only when both are under their limits;
+otherwise the plan is left to the optimiser, which shuffles both sides on the join key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
-# Largest row count a filtered side may have to be broadcast to every executor.
+# Largest row count and size a filtered side may have to be broadcast to every executor.
 BROADCAST_MAX_ROWS = 500_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
+
+
+def _row_bytes(df: DataFrame) -> Column:
+    """A row's size as the broadcast holds it, near enough: text and binary by their
+    length, other values by a fixed 16 bytes."""
+    sizes = [
+        F.coalesce(F.octet_length(F.col(f"`{f.name}`")), F.lit(0)) if isinstance(f.dataType, (StringType, BinaryType))
+        else F.lit(16)
+        for f in df.schema.fields
+    ]
+    return reduce(lambda a, b: a + b, sizes, F.lit(0)).cast("bigint")
 
 
-def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
+def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+             max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows and ``max_bytes`` bytes.
 
-    Runs one count, stopped after ``max_rows + 1`` rows; it reads only what the filters
-    and column pruning leave of the scan.
+    Runs one aggregate over at most ``max_rows + 1`` rows, so its cost is bounded too;
+    it reads only what the filters and column pruning leave of the scan.  Long text
+    values count by their length, so a few rows with huge names cannot slip through.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    sized = df.limit(max_rows + 1).agg(
+        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(_row_bytes(df)), F.lit(0)).alias("b")).first()
+    return sized["n"] <= max_rows and sized["b"] <= max_bytes
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when a count proves it has at most ``max_rows`` rows."""
-    return F.broadcast(df) if is_small(df, max_rows) else df
+def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+               max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``df`` with a broadcast hint when an aggregate proves it small in rows and bytes."""
+    return F.broadcast(df) if is_small(df, max_rows, max_bytes) else df
 
 
 def materialized(df: DataFrame) -> DataFrame:

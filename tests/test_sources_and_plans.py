@@ -67,3 +67,15 @@ def test_manifest_counts_equal_the_documents(spark, scale):
     recipients = delivery.recipient_directory(Tables(spark, folder)["manager_directory"])
     from_documents = delivery.delivery_manifest(recipients, documents)
     assert Counter(map(tuple, manifest.collect())) == Counter(map(tuple, from_documents.collect()))
+
+
+def test_small_side_needs_few_rows_and_few_bytes(spark):
+    from branchwise.operators.joins import is_small
+
+    # Made-up customer rows for the test; one holds a very long name.
+    rows = spark.createDataFrame(
+        [(1, "short"), (2, None), (3, "x" * 5000)], "id bigint, name string")
+    assert is_small(rows, max_rows=3, max_bytes=10_000)
+    assert not is_small(rows, max_rows=2, max_bytes=10_000)
+    assert not is_small(rows, max_rows=3, max_bytes=4_000)
+    assert is_small(rows.where("id < 0"), max_rows=0, max_bytes=0)
