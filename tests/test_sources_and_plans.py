@@ -79,3 +79,11 @@ def test_small_side_needs_few_rows_and_few_bytes(spark):
     assert not is_small(rows, max_rows=2, max_bytes=10_000)
     assert not is_small(rows, max_rows=3, max_bytes=4_000)
     assert is_small(rows.where("id < 0"), max_rows=0, max_bytes=0)
+
+
+def test_all_sections_share_one_range_shuffle(spark):
+    df = jobs.report_sections(spark, scale_dir("sf0.001"), AS_OF)
+    plan = plan_of(df)
+    assert plan.count("rangepartitioning(") == 1
+    # The report rows were stored once before numbering, so no report runs in this plan.
+    assert "fund_transfers.parquet" not in plan and "account_live.parquet" not in plan
