@@ -184,13 +184,13 @@ def delivery_manifest(spark: SparkSession, path: str, as_of: str | datetime | No
 
 
 def section_store_roundtrip(spark: SparkSession, path: str, as_of: str | datetime | None = None) -> DataFrame:
-    """Writes the run's sections to the section store (replacing it) and reads them back."""
+    """Writes the run's sections to a new section store of this run and reads them back."""
     tables, when = run_context(spark, path, as_of)
     return daily_run.store_sections(spark, tables, when, stores.run_folder(spark, when))
 
 
 def document_store_roundtrip(spark: SparkSession, path: str, as_of: str | datetime | None = None) -> DataFrame:
-    """Writes one document per branch to the document store (replacing it) and reads them back."""
+    """Writes one document per branch to a new document store of this run and reads them back."""
     tables, when = run_context(spark, path, as_of)
     sections = daily_run.all_sections(tables, when)
     return daily_run.store_documents(spark, sections, tables, stores.run_folder(spark, when))

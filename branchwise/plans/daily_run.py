@@ -6,8 +6,9 @@ sections, stores the documents, and writes the outbox with one message per recip
 row.  Each stage reads the previous stage back from its store, which cuts the
 lineage: a lost executor costs a recomputation of one stage, not of the whole run.
 
-The run folder is named by ``as_of`` and every store is overwritten, so rerunning the
-same day after an interruption replaces whatever the stopped run left behind.
+Each run writes into a new attempt folder under the day's folder (see
+``sources.stores``), so rerunning the same day after an interruption never reads what
+the stopped run left behind, and nothing earlier is deleted.
 """
 
 from __future__ import annotations

@@ -2,11 +2,14 @@
 
 Sections are stored as HTML text files in one folder per branch and section
 (``ac_branch=XYZ/ordinal=12/part-….txt``), documents as one folder per branch, and the
-outbox as a Parquet table.  Every write replaces the whole target folder (static
-overwrite), so a branch absent from this run disappears, and a rerun after an
-interrupted run leaves exactly the rerun's output.  Reading a store back yields the
-stored values exactly: the branch stays text and the newline the text writer appends
-is removed.
+outbox as a Parquet table.  Reading a store back yields the stored values exactly: the
+branch stays text and the newline the text writer appends is removed.
+
+The stores never delete anything.  Every run writes into a new attempt folder of its
+own, made for that run under the day's folder, and every write refuses a target that
+already exists.  A rerun after an interrupted run therefore cannot pick up the stopped
+run's partial output, and what it reads back is exactly its own output; earlier
+attempts stay where they are until whoever keeps the shared folder removes them.
 
 The stores live under the session's ``spark.checkpoint.dir``, the shared folder the
 cluster provides for such output.  Only a local session without that setting gets a
@@ -16,7 +19,8 @@ fresh temporary folder.
 from __future__ import annotations
 
 import tempfile
-from datetime import datetime
+import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,20 +49,27 @@ def output_root(spark: SparkSession) -> str:
     raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
 
 
-def run_folder(spark: SparkSession, as_of: datetime) -> str:
-    """The folder of one daily run, named by its ``as_of``; a rerun reuses it."""
+def day_folder(spark: SparkSession, as_of: datetime) -> str:
+    """The folder holding every attempt at the daily run dated ``as_of``."""
     return f"{output_root(spark)}/branchwise/run-{as_of:%Y%m%dT%H%M%S}"
 
 
+def run_folder(spark: SparkSession, as_of: datetime) -> str:
+    """A new attempt folder for one run dated ``as_of``, named by the time it starts
+    and a random suffix, so no two runs share one; the stores create it on write."""
+    started = datetime.now(timezone.utc)
+    return f"{day_folder(spark, as_of)}/attempt-{started:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
 def _strip_newline(c):
     return F.regexp_replace(c, r"\n\z", "")
 
 
 def write_sections(sections: DataFrame, path: str) -> None:
-    """Stores each section's HTML in its branch and section folder, replacing the store."""
+    """Stores each section's HTML in its branch and section folder under ``path``, which
+    must not exist yet."""
     (sections.select("html", "ac_branch", "ordinal")
-     .write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("ac_branch", "ordinal").text(path))
+     .write.mode("errorifexists").partitionBy("ac_branch", "ordinal").text(path))
 
 
 def read_sections(spark: SparkSession, path: str) -> DataFrame:
@@ -68,10 +79,9 @@ def read_sections(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_documents(documents: DataFrame, path: str) -> None:
-    """Stores one HTML document per branch folder, replacing the store."""
+    """Stores one HTML document per branch folder under ``path``, which must not exist yet."""
     (documents.select("html", "ac_branch")
-     .write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("ac_branch").text(path))
+     .write.mode("errorifexists").partitionBy("ac_branch").text(path))
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -81,8 +91,8 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_outbox(messages: DataFrame, path: str) -> None:
-    """Writes the outbox table, replacing any earlier one."""
-    messages.write.mode("overwrite").parquet(path)
+    """Writes the outbox table to ``path``, which must not exist yet."""
+    messages.write.mode("errorifexists").parquet(path)
 
 
 def read_outbox(spark: SparkSession, path: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Streaming: nothing to run.
 
 The daily run reads finite tables once a day; its "last two days" and "last fifteen
-days" windows are batch filters over those tables, and each run replaces the previous
-one's output.  No report keeps state across runs, so there is no streaming operator.
+days" windows are batch filters over those tables, and each run's output supersedes
+the previous one's.  No report keeps state across runs, so there is no streaming operator.
 """
