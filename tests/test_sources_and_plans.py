@@ -87,3 +87,12 @@ def test_all_sections_share_one_range_shuffle(spark):
     assert plan.count("rangepartitioning(") == 1
     # The report rows were stored once before numbering, so no report runs in this plan.
     assert "fund_transfers.parquet" not in plan and "account_live.parquet" not in plan
+
+
+def test_section_sizes_measure_the_rendered_sections(spark):
+    folder = scale_dir("odd")
+    sizes = {(r.ac_branch, r.ordinal): (r.n_rows, r.html_bytes)
+             for r in jobs.section_sizes(spark, folder, AS_OF).collect()}
+    sections = {(r.ac_branch, r.ordinal): (r.n_rows, len(r.html.encode("utf-8")))
+                for r in jobs.report_sections(spark, folder, AS_OF).collect()}
+    assert sizes == sections and sizes
