@@ -105,6 +105,15 @@ def trend_series(spark: SparkSession, path: str, as_of: str | datetime | None =
                          BY_KEY["loan_trend"].build(tables, when))
 
 
+def trend_attachments(spark: SparkSession, path: str, as_of: str | datetime | None = None) -> DataFrame:
+    """Per recipient row, both balance trends of its branch as ordered, labelled points."""
+    tables, when = run_context(spark, path, as_of)
+    recipients = delivery.recipient_directory(tables["manager_directory"])
+    series = _trend_series(BY_KEY["deposit_trend"].build(tables, when),
+                           BY_KEY["loan_trend"].build(tables, when))
+    return delivery.trend_attachments(recipients, series)
+
+
 def report_row_counts(spark: SparkSession, path: str, as_of: str | datetime | None = None) -> DataFrame:
     """Control summary: detail rows per report (and trend) and branch in the run."""
     tables, when = run_context(spark, path, as_of)

@@ -96,3 +96,19 @@ def test_section_sizes_measure_the_rendered_sections(spark):
     sections = {(r.ac_branch, r.ordinal): (r.n_rows, len(r.html.encode("utf-8")))
                 for r in jobs.report_sections(spark, folder, AS_OF).collect()}
     assert sizes == sections and sizes
+
+
+def test_trend_attachments_hold_each_branch_points_in_order(spark):
+    folder = scale_dir("odd")
+    attached = jobs.trend_attachments(spark, folder, AS_OF).collect()
+    points = {}
+    for r in jobs.trend_series(spark, folder, AS_OF).collect():
+        points.setdefault((r.ac_branch or "0", r.trend_no), []).append(
+            (r.point_no, r.bank_date, r.balance_m, r.date_label, r.value_label))
+    recipients = [r for r in jobs.recipient_directory(spark, folder).collect()
+                  if any(b == r.branch_code for b, _ in points)]
+    assert len(attached) == len(recipients) and attached
+    for row in attached:
+        for trend_no, got in ((1, row.deposit_points), (2, row.loan_points)):
+            want = sorted(points.get((row.ac_branch, trend_no), []), key=lambda p: p[0])
+            assert [tuple(p) for p in (got or [])] == want
