@@ -29,26 +29,24 @@ MIN_CONSTANT = 0.8
 
 
 def _masked(text: Column) -> Column:
-    """The text with runs of digits as ``0`` and of blanks as one space, lines kept."""
-    return F.regexp_replace(F.regexp_replace(text, r"[0-9]+", "0"), r"[ \t\r\x0B\f]+", " ")
+    return F.regexp_replace(text, r"[0-9]+", "0")
 
 
 def _leaf(line: Column) -> Column:
-    """Tree path of a masked line, NULL when it is too short to be parsed."""
+    """Tree path of a line, NULL when it is too short to be parsed."""
     tokens = F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1
-    return F.when(tokens >= MIN_TOKENS, F.xxhash64(tokens, F.substring_index(line, " ", LEADING)))
+    return F.when(tokens >= MIN_TOKENS, F.xxhash64(tokens, _masked(F.substring_index(line, " ", LEADING))))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Each text's key and its lines: number, leaf, masked line and neighbours' leaves."""
-    masked = F.transform(F.split(_masked(F.col("text")), "\n"), lambda x: F.trim(x))
-    texts = docs.where("text is not null").select(F.md5("text").alias("key"), masked.alias("lines"))
-    paths = texts.select("key", "lines", F.transform("lines", lambda x: F.coalesce(_leaf(x), F.xxhash64(x))).alias("paths"))
-    none = F.array(F.lit(0).cast("bigint"))
-    around = F.arrays_zip("lines", F.concat(none, "paths").alias("before"), F.concat(F.slice("paths", 2, F.greatest(F.size("paths") - 1, F.lit(0))), none).alias("after"))
-    return paths.select("key", F.posexplode(around).alias("number", "at")).select(
-        "key", "number", F.col("at.lines").alias("line"), _leaf(F.col("at.lines")).alias("leaf"),
-        F.xxhash64("at.before", "at.after").alias("place")).where("leaf is not null")
+    """Each text's key and its lines: number, leaf, line and neighbours' leaves."""
+    texts = docs.where("text is not null").select(F.md5("text").alias("key"), F.split("text", "\n").alias("lines"))
+    trimmed = texts.select("key", F.transform("lines", lambda x: F.trim(x)).alias("lines"))
+    paths = trimmed.select("key", "lines", F.transform("lines", _leaf).alias("paths"))
+    none = F.array(F.lit(None).cast("bigint"))
+    around = F.arrays_zip("lines", "paths", F.concat(none, "paths").alias("before"), F.slice("paths", 2, F.greatest(F.size("paths") - 1, F.lit(0))).alias("after"))
+    return paths.select("key", F.posexplode(around).alias("number", "at")).where("at.paths is not null").select(
+        "key", "number", F.col("at.lines").alias("line"), F.col("at.paths").alias("leaf"), F.xxhash64("at.before", "at.after").alias("place"))
 
 
 def frequent_leaves(docs: DataFrame) -> DataFrame:
@@ -59,9 +57,9 @@ def frequent_leaves(docs: DataFrame) -> DataFrame:
         (F.col("places") >= MIN_PLACES) & (F.col("places") >= MIN_VARIETY * F.col("texts"))).select("leaf")
 
 
-def templates(docs: DataFrame, leaves: DataFrame) -> DataFrame:
+def templates(lines: DataFrame) -> DataFrame:
     """``(leaf, fields)``: the constant tokens of a leaf by position, NULL for variable ones."""
-    tokens = _lines(docs).join(leaves, "leaf").select("leaf", F.posexplode(F.split("line", " ")).alias("at", "token"))
+    tokens = lines.select("leaf", F.posexplode("tokens").alias("at", "token"))
     counted = tokens.groupBy("leaf", "at", "token").agg(F.count(F.lit(1)).alias("n"))
     fields = counted.groupBy("leaf", "at").agg(F.max(F.struct("n", "token")).alias("top"), F.sum("n").alias("all")).select(
         "leaf", "at", F.when(F.col("top.n") * 2 > F.col("all"), F.col("top.token")).alias("token"))
@@ -72,9 +70,10 @@ def templates(docs: DataFrame, leaves: DataFrame) -> DataFrame:
 
 def boilerplate(docs: DataFrame) -> DataFrame:
     """``(key, dropped)``: for each text with boilerplate, the numbers of those lines."""
-    found = stored(templates(docs, stored(frequent_leaves(docs))))
-    fits = F.forall(F.zip_with(F.split("line", " "), "fields", lambda a, b: b.isNull() | (a == b)), lambda x: x)
-    hits = _lines(docs).join(found, "leaf").where(fits).select("key", "number").distinct()
+    leaves = stored(frequent_leaves(docs))
+    lines = stored(_lines(docs).join(leaves, "leaf").select("key", "number", "leaf", F.split(_masked(F.col("line")), " ").alias("tokens")))
+    fits = F.forall(F.zip_with("tokens", "fields", lambda a, b: b.isNull() | (a == b)), lambda x: x)
+    hits = lines.join(stored(templates(lines)), "leaf").where(fits)
     return hits.groupBy("key").agg(F.collect_set("number").alias("dropped"))
 
 

@@ -19,36 +19,75 @@ from pyspark.sql.types import BinaryType
 
 END_ID = 2
 MAX_LENGTH = 4096
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 ID_BYTES = 4
 
 
 class WordIds:
-    """Token ids of texts, remembering the ids of words seen before.
+    """Token ids of texts, remembering the ids of words seen lately.
 
     The tokenizer must treat white space as a boundary that leaves no tokens, so that a
-    text's ids are those of its words in order.
+    text's ids are those of its words in order.  Words of plain Latin letters, with or without
+    marks behind them, go straight to the tokenizer's model, if a trial shows that this
+    tokenizer only lowers them and splits the marks off.
     """
 
+    MARKS = ".,;:!?"
+    TRIAL = ["Plain", "words.", "ÉTÉ", "straße,", "Señor!?", "x...", "naïveté;"]
+
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
+        self._letters = ByteLevel(add_prefix_space=False, use_regex=False)
         self._known: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
+        self._marks: dict[str, bytes] = {}
+        self._direct = all(self._plain(w) == self._full([w])[0] for w in self.TRIAL)
+
+    def _full(self, words: list[str]) -> list[bytes]:
+        return [_packed(e.ids) for e in self._tokenizer.encode_batch(words, add_special_tokens=False)]
+
+    def _plain(self, word: str) -> bytes | None:
+        """Ids of a word of Latin letters and marks; None for any other."""
+        letters = word.rstrip(self.MARKS)
+        if not letters.isalpha() or max(letters) > "\u024f" or "\u0130" in letters:
+            return None
+        marks = word[len(letters):]
+        if marks and marks not in self._marks:
+            self._marks[marks] = self._full([marks])[0]
+        lower = letters.lower()
+        if not lower.isascii():
+            lower = self._letters.pre_tokenize_str(lower)[0][0]
+        ids = _packed([t.id for t in self._tokenizer.model.tokenize(lower)])
+        return ids + self._marks[marks] if marks else ids
+
+    def _learn(self, words: set[bytes]) -> None:
+        rest = []
+        for w in words:
+            ids = self._older.get(w) or (self._plain(w.decode()) if self._direct else None)
+            if ids is None:
+                rest.append(w)
+            else:
+                self._known[w] = ids
+        self._known.update(zip(rest, self._full([w.decode() for w in rest])))
 
     def encode(self, text: bytes) -> bytes:
         """The ids as little-endian 32-bit numbers."""
         words = text.split()
-        new = list({w for w in words if w not in self._known})
-        if len(self._known) + len(new) > CACHED_WORDS:
-            self._known.clear()
-            new = list(set(words))
-        for w, e in zip(new, self._tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)):
-            self._known[w] = b"".join([i.to_bytes(ID_BYTES, "little") for i in e.ids])
+        if len(self._known) > CACHED_WORDS:
+            self._known, self._older = {}, self._known
+        if new := {w for w in words if w not in self._known}:
+            self._learn(new)
         return b"".join([self._known[w] for w in words])
 
 
+def _packed(ids: list[int]) -> bytes:
+    return b"".join([i.to_bytes(ID_BYTES, "little") for i in ids])
+
+
 _open: dict[str, WordIds] = {}
 
 

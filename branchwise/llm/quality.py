@@ -162,10 +162,9 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that break no rule, with all their columns.
 
-    The cutoffs are fitted on the labelled documents first; then one more pass measures
-    and filters the whole corpus, so no text is shuffled.
+    One pass measures the corpus to fit the cutoffs and a second one measures and filters
+    it, so no text is shuffled or stored.
     """
-    labelled = docs.join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
-    measured = stored(labelled.select("doc_id", stratum(labelled), text_counts("text").alias("counts")))
+    measured = stored(docs.select("doc_id", stratum(docs), text_counts("text").alias("counts")))
     rows = docs.select(F.struct("*").alias("row"), stratum(docs), text_counts("text").alias("counts"))
     return breaks_rules(rows, fit_cutoffs(measured, labels)).where("size(rejected_by) = 0").select("row.*")
