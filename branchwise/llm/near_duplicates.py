@@ -9,7 +9,8 @@ stops as soon as its next arrival is later than all registers of its text.
 Equal texts are one node.  Nodes with an equal band of registers meet in a bucket, where
 each is paired with the bucket's leader only.  Pairs are verified on the texts: the Jaccard
 similarity of their shingle sets must reach ``SIMILARITY``.  Verified pairs join classes.
-Buckets that still hold several classes get new leaders, until a round joins no more.
+Buckets that still hold several classes are then compared in full if they are small; larger
+ones get new leaders, several at a time, until a round joins no more classes.
 
 A text of one to four words is one shingle.  A text without words is like no other text,
 not even an equal one.  Of repeated rows one stays.
@@ -17,6 +18,8 @@ not even an equal one.  Of repeated rows one stays.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -31,6 +34,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
 REGISTERS = BANDS * ROWS
+SMALL_BUCKET = 8
+LEADERS = 4
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -130,11 +135,26 @@ def _leader_pairs(buckets: DataFrame, seed: int) -> DataFrame:
     in an order that depends on ``seed``, so each node adds one row for each of its buckets.
     """
     order = F.struct(F.xxhash64(F.lit(seed), "key").alias("order"), "key", "root")
-    leaders = buckets.groupBy("bucket").agg(F.min(order).alias("lead"), F.min("root").alias("low"), F.max("root").alias("high"))
-    return (buckets.join(leaders.where("low < high"), "bucket").where("root <> lead.root")
+    leaders = buckets.groupBy("bucket").agg(F.min(order).alias("lead"))
+    return (buckets.join(leaders, "bucket").where("root <> lead.root")
             .groupBy(F.col("key").alias("a"), F.col("lead.key").alias("b")).agg(F.count(F.lit(1)).alias("met")))
 
 
+def _open_buckets(buckets: DataFrame, roots: DataFrame) -> DataFrame:
+    """``(key, bucket, root, size)`` for the buckets that hold several classes."""
+    classed = buckets.join(roots, "key", "left").select("key", "bucket", F.coalesce("root", "key").alias("root"))
+    mixed_up = classed.groupBy("bucket").agg(
+        F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("size")).where("low < high")
+    return stored(classed.join(mixed_up.select("bucket", "size"), "bucket"))
+
+
+def _all_pairs(buckets: DataFrame) -> DataFrame:
+    """Every pair of different classes within buckets of ``SMALL_BUCKET`` nodes at most."""
+    small = buckets.where(F.col("size") <= SMALL_BUCKET)
+    other = small.select("bucket", F.col("key").alias("b"), F.col("root").alias("root_b"))
+    return small.join(other, "bucket").where("key < b and root <> root_b").select(F.col("key").alias("a"), "b").distinct()
+
+
 def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``(key, root)`` for every text that is similar to a different one."""
     nodes = stored(docs.select(_key(), _id(), bands("text").alias("bands")).where("bands is not null")
@@ -147,26 +167,27 @@ def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     sets = stored(docs.select(_key(), _id(), "text").join(buckets.select("key", "id").distinct(), ["key", "id"], "left_semi")
                   .select("key", shingle_set("text").alias("set")).dropDuplicates(["key"]))
 
-    links = tried = None
-    roots = nodes.select("key", F.col("key").alias("root")).limit(0)
-    seed = 0
+    def compared(pairs: DataFrame) -> DataFrame:
+        left, right = (sets.select(F.col("key").alias(x), F.col("set").alias(f"set_{x}")) for x in "ab")
+        both = pairs.select("a", "b").join(left, "a").join(right, "b")
+        return stored(both.where(jaccard("set_a", "set_b") >= similarity).select("a", "b"))
+
+    # Most classes need one pair for each node, with the leader it meets most often.
+    every = buckets.select("key", "bucket", F.col("key").alias("root"))
+    links = compared(_leader_pairs(every, 0).groupBy("a").agg(F.max_by("b", F.struct("met", "b")).alias("b")))
+    roots = components(links).withColumnRenamed("node", "key")
+    left = _open_buckets(buckets, roots)
+    found, seed = compared(_all_pairs(left)), 1
+    left = left.where(F.col("size") > SMALL_BUCKET)
     while True:
-        classed = buckets.join(roots, "key", "left").select("key", "bucket", F.coalesce("root", "key").alias("root"))
-        pairs = _leader_pairs(classed, seed)
-        if seed == 0:  # Most classes need one pair for each node, with the leader it meets most.
-            pairs = pairs.groupBy("a").agg(F.max_by("b", F.struct("met", "b")).alias("b"))
-        else:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        compared = stored(pairs.select("a", "b").join(sets.select(F.col("key").alias("a"), F.col("set").alias("set_a")), "a")
-                          .join(sets.select(F.col("key").alias("b"), F.col("set").alias("set_b")), "b")
-                          .select("a", "b", (jaccard("set_a", "set_b") >= similarity).alias("similar")))
-        found = compared.where("similar").select("a", "b")
+        leaders = reduce(DataFrame.union, [_leader_pairs(left, seed + i) for i in range(LEADERS)])
+        found = stored(found.union(compared(leaders.select("a", "b").distinct())))
         if found.isEmpty():
             return roots
-        tried = compared.select("a", "b") if tried is None else tried.union(compared.select("a", "b"))
-        links = found if links is None else links.union(found)
+        links = links.union(found)
         roots = components(links).withColumnRenamed("node", "key")
-        seed += 1
+        left = _open_buckets(left.select("key", "bucket"), roots)
+        found, seed = found.limit(0), seed + LEADERS
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

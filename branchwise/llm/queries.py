@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchwise.llm import lines, mixing, near_duplicates, packing, passages, quality, toxicity, vectors, warc
+from branchwise.llm.text import small_batches
 from branchwise.sources.stores import output_root
 
 TOKENIZER = "word_bpe_49k.json"
 
 
 def read(spark: SparkSession, path: str, table: str) -> DataFrame:
+    small_batches(spark)
     return spark.read.parquet(f"{path.rstrip('/')}/{table}.parquet")
 
 

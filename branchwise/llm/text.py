@@ -12,14 +12,21 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 SLICE_BYTES = 1 << 18
+BATCH_ROWS = 1000
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BYTE = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Has Spark hand texts to Python in batches of few rows, since rows hold whole documents."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spreads every input bit over the 64 output bits."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from branchwise.llm import lines, mixing, near_duplicates, packing, quality
 from branchwise.llm.queries import read, tokenizer_file
 from branchwise.llm.store import stored
+from branchwise.llm.text import small_batches
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
@@ -26,6 +27,7 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, path: str) -> D
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     """Keeps one document of each class of near copies."""
+    small_batches(spark)
     return near_duplicates.keep_one_of_each(docs)
 
 
@@ -36,6 +38,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     """Cuts the documents into token sequences whose lengths are powers of two."""
+    small_batches(spark)
     return packing.pack_documents(docs, tokenizer_file())
 
 
