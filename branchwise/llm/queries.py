@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchwise.llm import lines, mixing, near_duplicates, packing, passages, quality, toxicity, vectors, warc
+from branchwise.llm import lines, mixing, near_duplicates, packing, passages, quality, repeats, toxicity, vectors, warc
 from branchwise.llm.text import small_batches
 from branchwise.sources.stores import output_root
 
@@ -48,6 +48,14 @@ def packed_sequences(spark: SparkSession, path: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def repeat_removals(spark: SparkSession, path: str) -> DataFrame:
+    """The size of every document, what was removed from it, and a checksum of what is left."""
+    out = repeats.without_repeats(read(spark, path, "documents"))
+    size = F.coalesce(F.octet_length("row.text"), F.lit(0)).cast("bigint")
+    return out.select("row.doc_id", size.alias("n_bytes"), F.col("removed").alias("n_removed"), F.col("spans").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def passage_removals(spark: SparkSession, path: str) -> DataFrame:
     """doc_id, the text without passages seen earlier, and the numbers of sentences."""
     out = passages.without_repeated_passages(read(spark, path, "documents"))
