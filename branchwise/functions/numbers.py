@@ -35,11 +35,6 @@ def pct(numerator: Column, denominator: Column) -> Column:
     return F.when(den != 0, F.concat(F.format_number(value, 2), F.lit(" %")))
 
 
-def as_figure(c: Column) -> Column:
-    """Widens any report number to decimal(38,6) so every numeric type shows alike."""
-    return c.cast(WIDE)
-
-
 def display_number_sql(expr: str) -> str:
     """SQL text of a report cell: NULL shows as ``0``, a whole value as ``1,234``, any
     other value rounded half up to two decimals as ``1,234.50``."""

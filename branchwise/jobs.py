@@ -38,7 +38,9 @@ def _report_job(key: str) -> Job:
 
     def job(spark: SparkSession, path: str, as_of: str | datetime | None = None) -> DataFrame:
         tables, when = run_context(spark, path, as_of)
-        return spec.build(tables, when)
+        report = spec.build(tables, when)
+        # A range sort, so a branch with many rows is sorted by several tasks.
+        return report.orderBy(*burst.row_order(report.columns, (burst.BRANCH, *spec.order_by))) if spec.order_by else report
 
     job.__name__ = key
     job.__qualname__ = key
@@ -122,11 +124,11 @@ def report_row_counts(spark: SparkSession, path: str, as_of: str | datetime | No
 
 
 def report_totals(spark: SparkSession, path: str, as_of: str | datetime | None = None) -> DataFrame:
-    """For every report with a group column, the per-branch total of each numeric column."""
+    """For every report with a total row, the per-branch total of each numeric column."""
     tables, when = run_context(spark, path, as_of)
     reports = build_reports(tables, when)
     return burst.report_column_totals([(spec.key, reports[spec.key])
-                                       for spec in REPORTS if burst.GROUP in reports[spec.key].columns])
+                                       for spec in REPORTS if spec.totals])
 
 
 def cell_display(spark: SparkSession, path: str, as_of: str | datetime | None = None) -> DataFrame:
@@ -209,3 +211,9 @@ def daily_branch_outbox(spark: SparkSession, path: str, as_of: str | datetime |
     """The whole daily run, written to its stores; returns the outbox as written."""
     tables, when = run_context(spark, path, as_of)
     return daily_run.run_daily(spark, tables, when)
+
+
+def current_outbox(spark: SparkSession, path: str, as_of: str | datetime | None = None) -> DataFrame:
+    """The outbox of the newest finished run of the day; unfinished runs are passed over."""
+    _, when = run_context(spark, path, as_of)
+    return stores.read_outbox(spark, f"{stores.current_run(spark, when)}/outbox")

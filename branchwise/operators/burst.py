@@ -51,11 +51,6 @@ def fill_nulls(df: DataFrame, skip: Iterable[str] = ()) -> DataFrame:
     ])
 
 
-def branch_keys(df: DataFrame) -> DataFrame:
-    """The branches present in a report, one row each."""
-    return df.select(branch_key(df).alias(BRANCH)).distinct()
-
-
 def branch_split(df: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
     """The report split by branch: hash-partitioned on the branch key and sorted within
     each partition by branch, then in the report's order.  A partition holds whole

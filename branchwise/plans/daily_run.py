@@ -86,4 +86,5 @@ def run_daily(spark: SparkSession, tables: Mapping[str, DataFrame], as_of: datet
     messages = delivery.outbox(recipients, documents.join(counts, "ac_branch", "inner"))
     path = f"{folder}/outbox"
     stores.write_outbox(messages, path)
+    stores.mark_finished(spark, folder)
     return stores.read_outbox(spark, path)

@@ -154,8 +154,8 @@ def account_campaign_progress(tables: Mapping[str, DataFrame], as_of: datetime |
 def activity_vs_budget(tables: Mapping[str, DataFrame], as_of: datetime | None = None) -> DataFrame:
     """Digital activity growth per activity type against the cumulative budget.
 
-    The variance and the budget are shown as whole numbers, truncated toward zero;
-    a value too large for an int shows as NULL rather than failing the run.
+    The variance and the budget are shown as whole numbers, truncated toward zero.  A
+    figure beyond the int range fails the run, since a blank would be reported as zero.
     """
     m = mart(tables, "ACTIVITY")
     return m.select(
@@ -164,8 +164,8 @@ def activity_vs_budget(tables: Mapping[str, DataFrame], as_of: datetime | None =
         "weekly_growth",
         "monthly_growth",
         (F.col("actual") - F.col("ashad_end_actual")).alias("growth_frm_ashad"),
-        F.col("variance").try_cast("int").alias("budget_variance"),
+        F.col("variance").cast("int").alias("budget_variance"),
         F.col("actual").alias("total_actual"),
         "ashad_end_actual",
-        F.col("budget").try_cast("int").alias("monthly_cumulative_budget"),
+        F.col("budget").cast("int").alias("monthly_cumulative_budget"),
     )

@@ -8,7 +8,8 @@ branch stays text and the newline the text writer appends is removed.
 The stores never delete anything.  Every run writes into a new attempt folder of its
 own, made for that run under the day's folder, and every write refuses a target that
 already exists.  A rerun after an interrupted run therefore cannot pick up the stopped
-run's partial output, and what it reads back is exactly its own output; earlier
+run's partial output, and what it reads back is exactly its own output.  A finished
+run is marked as its last step, and ``current_run`` finds the newest one.  Earlier
 attempts stay where they are until whoever keeps the shared folder removes them.
 
 The stores live under the session's ``spark.checkpoint.dir``, the shared folder the
@@ -65,6 +66,11 @@ def _strip_newline(c):
     return F.regexp_replace(c, r"\n\z", "")
 
 
+def _branch():
+    """Partition folders can't tell a blank branch code from a missing one; stored rows always have one."""
+    return F.coalesce("ac_branch", F.lit("")).alias("ac_branch")
+
+
 def write_sections(sections: DataFrame, path: str) -> None:
     """Stores each section's HTML in its branch and section folder under ``path``, which
     must not exist yet."""
@@ -75,7 +81,7 @@ def write_sections(sections: DataFrame, path: str) -> None:
 def read_sections(spark: SparkSession, path: str) -> DataFrame:
     """``(ac_branch, ordinal, html)`` for every stored section."""
     stored = spark.read.schema("html string, ac_branch string, ordinal int").text(path, wholetext=True)
-    return stored.select("ac_branch", "ordinal", _strip_newline(F.col("html")).alias("html"))
+    return stored.select(_branch(), "ordinal", _strip_newline(F.col("html")).alias("html"))
 
 
 def write_documents(documents: DataFrame, path: str) -> None:
@@ -87,7 +93,7 @@ def write_documents(documents: DataFrame, path: str) -> None:
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """``(ac_branch, html)`` for every stored document."""
     stored = spark.read.schema("html string, ac_branch string").text(path, wholetext=True)
-    return stored.select("ac_branch", _strip_newline(F.col("html")).alias("html"))
+    return stored.select(_branch(), _strip_newline(F.col("html")).alias("html"))
 
 
 def write_outbox(messages: DataFrame, path: str) -> None:
@@ -97,3 +103,18 @@ def write_outbox(messages: DataFrame, path: str) -> None:
 
 def read_outbox(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Records that the run in ``folder`` has written all its stores."""
+    spark.range(1).select(F.current_timestamp().alias("finished_at")).write.mode("errorifexists").parquet(f"{folder}/finished")
+
+
+def current_run(spark: SparkSession, as_of: datetime) -> str:
+    """The folder of the newest attempt dated ``as_of`` that finished.
+
+    An attempt without the record of ``mark_finished`` was stopped and doesn't count.
+    """
+    marks = spark.read.schema("finished_at timestamp").parquet(f"{day_folder(spark, as_of)}/attempt-*/finished")
+    newest = marks.agg(F.max("_metadata.file_path").alias("path")).first()["path"]
+    return newest.rsplit("/finished/", 1)[0]
