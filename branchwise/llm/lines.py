@@ -80,10 +80,10 @@ def boilerplate(docs: DataFrame) -> DataFrame:
 def without_boilerplate(docs: DataFrame) -> DataFrame:
     """``(row, kept, dropped)``: each row, its text without boilerplate and how many lines went."""
     drops = stored(boilerplate(docs))
-    rows = docs.select(F.struct("*").alias("row"), "text", F.md5("text").alias("of"))
+    rows = docs.select(F.struct("*").alias("row"), F.md5("text").alias("of"))
     joined = rows.join(drops, rows["of"] == drops["key"], "left")
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("dropped", i)), "\n")
-    return joined.select("row", F.when(F.col("dropped").isNull(), F.col("text")).otherwise(kept).alias("kept"),
+    kept = F.array_join(F.filter(F.split("row.text", "\n"), lambda x, i: ~F.array_contains("dropped", i)), "\n")
+    return joined.select("row", F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(kept).alias("kept"),
                          F.coalesce(F.array_size("dropped"), F.lit(0)).alias("dropped"))
 
 

@@ -56,9 +56,9 @@ def repeated_sentences(docs: DataFrame) -> DataFrame:
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
     """``(row, kept, sentences, removed)``: each row, the text that stays and two counts."""
     gone = stored(repeated_sentences(docs))
-    rows = docs.select(F.struct("*").alias("row"), "text", *_identity()).join(gone, ["id", "key"], "left")
-    cut = rows.select("row", "text", "removed", _sentences(F.col("text")).alias("sentences"))
+    rows = docs.select(F.struct("*").alias("row"), *_identity()).join(gone, ["id", "key"], "left")
+    cut = rows.select("row", "removed", _sentences(F.col("row.text")).alias("sentences"))
     kept = F.array_join(F.filter("sentences", lambda s, i: ~F.array_contains("removed", i)), "")
-    return cut.select("row", F.when(F.col("removed").isNull(), F.col("text")).otherwise(kept).alias("kept"),
+    return cut.select("row", F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(kept).alias("kept"),
                       F.coalesce(F.array_size("sentences"), F.lit(0)).alias("sentences"),
                       F.coalesce(F.array_size("removed"), F.lit(0)).alias("removed"))

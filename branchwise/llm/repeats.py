@@ -13,8 +13,8 @@ window that stands alone drops out after each pass.
 
 Windows are compared on the input and never cross documents.  A NULL text is empty.  Rows
 without a doc_id come after all others, and rows with one doc_id don't remove each other's
-text.  Within a batch of documents repeated anchors and pieces are settled at once, so a
-passage of very many documents sends a row for each batch, not for each document.
+text.  Within a batch of documents repeated anchors are settled at once, so an anchor of very
+many documents is looked up once for each batch, not for each document.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
@@ -75,12 +75,12 @@ def _anchor_rows(buckets: int):
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, keys = _column(batch, "id"), _column(batch, "key")
+            numbers = _column(batch, "number")
             found = [(row + owner, anchor) for row, data, offsets in slices(batch.column("text")) for owner, _, _, anchor in [anchored(data, offsets)]]
             if not found:
                 continue
             owner, anchor = (np.concatenate(x) for x in zip(*found))
-            several, first = _in_several(anchor, ids[owner])
+            several, first = _in_several(anchor, numbers[owner])
             for settled, chosen in ((True, several), (False, ~several | first)):
                 mine = np.flatnonzero(chosen)
                 bucket = anchor[mine] % buckets
@@ -91,15 +91,15 @@ def _anchor_rows(buckets: int):
                     "bucket": pa.array([int(anchor[p[0]] % buckets) for p in parts], pa.int64()),
                     "settled": pa.array([settled] * len(parts), pa.bool_()),
                     **{name: pa.array([x[p].tobytes() for p in parts], pa.binary())
-                       for name, x in (("anchors", anchor), ("ids", ids[owner]), ("keys", keys[owner]))}})
+                       for name, x in (("anchors", anchor), ("numbers", numbers[owner]))}})
 
     return pack
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``(id, key, anchor)`` for the anchors that several documents have."""
-    names = ("ids", "keys", "anchors")
-    out = lambda columns: pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "key", "anchor"])
+    """``(number, anchor)`` for the anchors that several documents have."""
+    names = ("numbers", "anchors")
+    out = lambda columns: pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["number", "anchor"])
     open_rows: list[tuple[np.ndarray, ...]] = []
     for batch in batches:
         settled = _column(batch, "settled")
@@ -108,9 +108,9 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if settled.any():
             yield out([np.concatenate(x) for x in zip(*[r for r, s in zip(rows, settled) if s])])
     if open_rows:
-        ids, keys, anchors = (np.concatenate(x) for x in zip(*open_rows))
-        several, _ = _in_several(anchors, ids)
-        yield out([ids[several], keys[several], anchors[several]])
+        numbers, anchors = (np.concatenate(x) for x in zip(*open_rows))
+        several, _ = _in_several(anchors, numbers)
+        yield out([numbers[several], anchors[several]])
 
 
 _PIECE = ArrayType(StructType([StructField("anchor", LongType()), StructField("start", LongType()), StructField("piece", BinaryType())]))
@@ -202,19 +202,26 @@ def without(texts: pa.Array, gone: pa.Array) -> pa.Array:
     return pa.array(out, pa.struct([("kept", pa.binary()), ("removed", pa.int64()), ("spans", pa.int64())]))
 
 
-def _identity() -> list[Column]:
-    return [F.coalesce("doc_id", F.lit(2**63 - 1)).alias("id"), F.xxhash64("text").alias("key")]
-
-
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``(row, kept, removed, spans)``: each row, its remaining bytes and what was removed."""
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = docs.select(*_identity(), "text").where(F.octet_length("text") >= WINDOW)
-    packed = texts.mapInArrow(_anchor_rows(4 * partitions), "bucket bigint, settled boolean, anchors binary, ids binary, keys binary")
-    shared = packed.repartition(partitions, "bucket").mapInArrow(_shared, "id bigint, key bigint, anchor bigint")
-    anchors = stored(shared.groupBy("id", "key").agg(F.collect_set("anchor").alias("anchors")))
-    pieces = texts.join(anchors, ["id", "key"]).select("id", "key", F.inline(shared_pieces("text", "anchors")))
+    identity = [F.coalesce("doc_id", F.lit(2**63 - 1)).alias("id"), F.xxhash64("text").alias("key")]
+    # Anchors only narrow the search, so it does no harm if two texts share this number.
+    number = F.coalesce("doc_id", F.xxhash64("text")).alias("number")
+    texts = docs.where(F.octet_length("text") >= WINDOW).select(*identity, number, F.xxhash64(F.lit(1), "text").alias("check"), "text")
+
+    # Of equal texts only the one with the smallest doc_id is searched; the others go whole.
+    listed = stored(texts.select("id", "key", "number", "check", F.octet_length("text").cast("bigint").alias("size")).distinct())
+    firsts = listed.groupBy("key", "check").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    copies = stored(listed.join(firsts, ["key", "check"]).where("id > first").select("id", "key", "size"))
+
+    packed = texts.select("number", "text").mapInArrow(_anchor_rows(4 * partitions), "bucket bigint, settled boolean, anchors binary, numbers binary")
+    shared = packed.repartition(partitions, "bucket").mapInArrow(_shared, "number bigint, anchor bigint")
+    anchors = shared.groupBy("number").agg(F.collect_set("anchor").alias("anchors"))
+    searched = stored(listed.join(copies, ["id", "key"], "left_anti").join(anchors, "number").select("id", "key", "anchors"))
+    pieces = texts.select("id", "key", "text").join(searched, ["id", "key"]).select("id", "key", F.inline(shared_pieces("text", "anchors")))
     removed = pieces.repartition(partitions, "anchor").mapInArrow(_removed, "id bigint, key bigint, start bigint, end bigint")
-    ranges = stored(removed.groupBy("id", "key").agg(F.collect_set(F.struct("start", "end")).alias("gone")))
-    rows = docs.select(F.struct("*").alias("row"), "text", *_identity()).join(ranges, ["id", "key"], "left")
-    return rows.select("row", without("text", "gone").alias("out")).select("row", "out.*")
+    every = removed.union(copies.select("id", "key", F.lit(0).cast("bigint"), "size"))
+    ranges = stored(every.groupBy("id", "key").agg(F.collect_set(F.struct("start", "end")).alias("gone")))
+    rows = docs.select(F.struct("*").alias("row"), *identity).join(ranges, ["id", "key"], "left")
+    return rows.select("row", without("row.text", "gone").alias("out")).select("row", "out.*")
