@@ -34,6 +34,7 @@ LISTS = 64
 PART_ROWS = 4096
 RECALL = 0.97
 BLOCK_COLUMNS = 16
+FIRST_ROWS, SCAN_ROWS = 128, 1024
 # A candidate is given up when it would have to beat its estimate by so many standard deviations.
 DEVIATIONS = 4.0
 
@@ -80,35 +81,46 @@ def scan(queries: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray,
     turn = np.linalg.qr(np.random.default_rng(dims).normal(size=(dims, dims)))[0]
     q, v = queries @ turn, vectors @ turn
     best = np.full(len(q), -np.inf)
-    found_q, found_v, found_s = [], [], []
-    for start in range(0, len(v), 1024):
-        part = v[start:start + 1024]
-        a, b = (x.ravel() for x in np.indices((len(q), len(part))))
-        score = np.zeros(len(a))
+    found_q, found_v, found_s = np.zeros(0, dtype=int), np.zeros(0, dtype=int), np.zeros(0)
+    start, step = 0, FIRST_ROWS  # a short first stretch gives every query a bar to reach
+    while start < len(v):
+        part, a, b = v[start:start + step], None, None
+        score = np.zeros((len(q), len(part)))
         for left in range(0, dims, BLOCK_COLUMNS):
-            cols = slice(left, left + BLOCK_COLUMNS)
-            # While few have been given up, one product of matrices serves all pairs.
-            if len(a) * 4 > len(q) * len(part):
-                score += (q[:, cols] @ part[:, cols].T)[a, b]
+            cols, seen = slice(left, left + BLOCK_COLUMNS), min(dims, left + BLOCK_COLUMNS)
+            # One product of matrices serves all pairs until few of them are left.
+            score += q[:, cols] @ part[:, cols].T if a is None else np.einsum("ij,ij->i", q[a, cols], part[b, cols])
+            if seen == dims:
+                break
+            doubt = DEVIATIONS * np.sqrt(dims / seen / (dims - seen)) * np.linalg.norm(q[:, seen:], axis=1)
+            rest = np.linalg.norm(part[:, seen:], axis=1)
+            if a is None:
+                on = score * (dims / seen) + doubt[:, None] * rest >= best[:, None]
+                if on.mean() < 0.1:
+                    a, b = np.nonzero(on)
+                    score = score[a, b]
             else:
-                score += np.einsum("ij,ij->i", q[a, cols], part[b, cols])
-            seen = min(dims, left + BLOCK_COLUMNS)
-            if seen < dims:
-                rest_q, rest_v = np.linalg.norm(q[:, seen:], axis=1), np.linalg.norm(part[:, seen:], axis=1)
-                hope = score * dims / seen
-                doubt = DEVIATIONS * rest_q[a] * rest_v[b] / np.sqrt(dims - seen) * np.sqrt(dims / seen)
-                on = hope + doubt >= best[a]
+                on = score * (dims / seen) + doubt[a] * rest[b] >= best[a]
                 a, b, score = a[on], b[on], score[on]
-        found_q, found_v, found_s = [np.append(x, y) for x, y in ((found_q, a), (found_v, b + start), (found_s, score))]
+        if a is None:
+            if len(part) >= k:
+                best = np.maximum(best, _bar(np.partition(score, -k, axis=1)[:, -k]))
+            a, b = np.nonzero(score >= best[:, None])
+            score = score[a, b]
+        found_q, found_v, found_s = np.append(found_q, a), np.append(found_v, b + start), np.append(found_s, score)
         order = np.lexsort((-found_s, found_q))
-        found_q, found_v, found_s = (x[order] for x in (found_q, found_v, found_s))
-        rank = np.arange(len(found_q)) - np.searchsorted(found_q, found_q)
-        # Scores that rounding could reorder stay for the exact ranking.
-        last = rank == k - 1
-        best[found_q[last].astype(int)] = found_s[last] - 1e-9 * (1 + np.abs(found_s[last]))
-        keep = found_s >= best[found_q.astype(int)]
+        found_q, found_v, found_s = found_q[order], found_v[order], found_s[order]
+        last = np.arange(len(found_q)) - np.searchsorted(found_q, found_q) == k - 1
+        best[found_q[last]] = np.maximum(best[found_q[last]], _bar(found_s[last]))
+        keep = found_s >= best[found_q]
         found_q, found_v, found_s = found_q[keep], found_v[keep], found_s[keep]
-    return np.asarray(found_q, dtype=int), np.asarray(found_v, dtype=int)
+        start, step = start + step, SCAN_ROWS
+    return found_q, found_v
+
+
+def _bar(score: np.ndarray) -> np.ndarray:
+    """Just below ``score``, so that those that rounding could reorder stay for the exact ranking."""
+    return score - 1e-9 * (1 + np.abs(score))
 
 
 def _listed(rows: DataFrame, centroids: np.ndarray, n: int) -> DataFrame:
