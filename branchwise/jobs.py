@@ -4,6 +4,10 @@
 with their declared schemas and returns the job's DataFrame, still lazy.  ``as_of``
 fixes the run clock; without it the run is dated the morning after the latest
 account snapshot (see ``branchwise.functions.clock``).
+
+In place of the folder a job takes ready-made ``Tables``, from a database or a catalog.
+Reports with a limit take it as a keyword: ``at_least`` for the large movements and
+clearing debits, ``days`` for the maturing deposits.
 """
 
 from __future__ import annotations
@@ -21,24 +25,25 @@ from branchwise.operators.trends import trend_series as _trend_series
 from branchwise.plans import daily_run
 from branchwise.plans.catalog import BY_KEY, REPORTS, TRENDS
 from branchwise.sources import stores
-from branchwise.sources.tables import Tables
+from branchwise.sources.tables import Tables, open_tables
 from branchwise.sources.tables import load_sources as _load_sources
 
 Job = Callable[..., DataFrame]
 
 
-def run_context(spark: SparkSession, path: str,
+def run_context(spark: SparkSession, path: str | Tables,
                 as_of: str | datetime | None = None) -> tuple[Tables, datetime]:
-    tables = Tables(spark, path)
+    tables = open_tables(spark, path)
     return tables, resolve_as_of(spark, tables["account_live"], as_of)
 
 
 def _report_job(key: str) -> Job:
     spec = BY_KEY[key]
 
-    def job(spark: SparkSession, path: str, as_of: str | datetime | None = None) -> DataFrame:
-        tables, when = run_context(spark, path, as_of)
-        report = spec.build(tables, when)
+    def job(spark: SparkSession, path: str | Tables, as_of: str | datetime | None = None, **limits: int) -> DataFrame:
+        tables = open_tables(spark, path)
+        when = resolve_as_of(spark, tables["account_live"], as_of) if spec.dated else None
+        report = spec.build(tables, when, **limits)
         # A range sort, so a branch with many rows is sorted by several tasks.
         return report.orderBy(*burst.row_order(report.columns, (burst.BRANCH, *spec.order_by))) if spec.order_by else report
 
@@ -88,26 +93,26 @@ deposit_trend = _report_job("deposit_trend")
 loan_trend = _report_job("loan_trend")
 
 
-def load_sources(spark: SparkSession, path: str, as_of: str | datetime | None = None) -> DataFrame:
+def load_sources(spark: SparkSession, path: str | Tables, as_of: str | datetime | None = None) -> DataFrame:
     """Reads and checks all twelve source tables; one row per table with its row count."""
-    return _load_sources(Tables(spark, path))
+    return _load_sources(open_tables(spark, path))
 
 
-def minimum_deposit_slice(spark: SparkSession, path: str, as_of: str | datetime | None = None) -> DataFrame:
+def minimum_deposit_slice(spark: SparkSession, path: str | Tables, as_of: str | datetime | None = None) -> DataFrame:
     """The deposit variance with NULL figures filled, rows numbered per branch by group,
     and a total row per branch."""
-    tables = Tables(spark, path)
+    tables = open_tables(spark, path)
     return burst.deposit_slice(BY_KEY["deposit_budget_variance"].build(tables, None))
 
 
-def trend_series(spark: SparkSession, path: str, as_of: str | datetime | None = None) -> DataFrame:
+def trend_series(spark: SparkSession, path: str | Tables, as_of: str | datetime | None = None) -> DataFrame:
     """Both balance trends as ordered points per branch, in millions, with chart labels."""
     tables, when = run_context(spark, path, as_of)
     return _trend_series(BY_KEY["deposit_trend"].build(tables, when),
                          BY_KEY["loan_trend"].build(tables, when))
 
 
-def trend_attachments(spark: SparkSession, path: str, as_of: str | datetime | None = None) -> DataFrame:
+def trend_attachments(spark: SparkSession, path: str | Tables, as_of: str | datetime | None = None) -> DataFrame:
     """Per recipient row, both balance trends of its branch as ordered, labelled points."""
     tables, when = run_context(spark, path, as_of)
     recipients = delivery.recipient_directory(tables["manager_directory"])
@@ -116,14 +121,14 @@ def trend_attachments(spark: SparkSession, path: str, as_of: str | datetime | No
     return delivery.trend_attachments(recipients, series)
 
 
-def report_row_counts(spark: SparkSession, path: str, as_of: str | datetime | None = None) -> DataFrame:
+def report_row_counts(spark: SparkSession, path: str | Tables, as_of: str | datetime | None = None) -> DataFrame:
     """Control summary: detail rows per report (and trend) and branch in the run."""
     tables, when = run_context(spark, path, as_of)
     reports = build_reports(tables, when)
     return burst.report_row_counts([(spec.key, reports[spec.key]) for spec in REPORTS + TRENDS])
 
 
-def report_totals(spark: SparkSession, path: str, as_of: str | datetime | None = None) -> DataFrame:
+def report_totals(spark: SparkSession, path: str | Tables, as_of: str | datetime | None = None) -> DataFrame:
     """For every report with a total row, the per-branch total of each numeric column."""
     tables, when = run_context(spark, path, as_of)
     reports = build_reports(tables, when)
@@ -131,27 +136,27 @@ def report_totals(spark: SparkSession, path: str, as_of: str | datetime | None =
                                        for spec in REPORTS if spec.totals])
 
 
-def cell_display(spark: SparkSession, path: str, as_of: str | datetime | None = None) -> DataFrame:
+def cell_display(spark: SparkSession, path: str | Tables, as_of: str | datetime | None = None) -> DataFrame:
     """Every budget mart figure as a report cell shows it."""
-    return display.cell_display(Tables(spark, path)["budget_marts"])
+    return display.cell_display(open_tables(spark, path)["budget_marts"])
 
 
-def recipient_directory(spark: SparkSession, path: str, as_of: str | datetime | None = None) -> DataFrame:
+def recipient_directory(spark: SparkSession, path: str | Tables, as_of: str | datetime | None = None) -> DataFrame:
     """The manager list cleaned into one recipient row per usable entry."""
-    return delivery.recipient_directory(Tables(spark, path)["manager_directory"])
+    return delivery.recipient_directory(open_tables(spark, path)["manager_directory"])
 
 
-def recipient_addresses(spark: SparkSession, path: str, as_of: str | datetime | None = None) -> DataFrame:
+def recipient_addresses(spark: SparkSession, path: str | Tables, as_of: str | datetime | None = None) -> DataFrame:
     """Each recipient's clean address list and mail header line."""
     return delivery.recipient_addresses(recipient_directory(spark, path))
 
 
-def branch_greetings(spark: SparkSession, path: str, as_of: str | datetime | None = None) -> DataFrame:
+def branch_greetings(spark: SparkSession, path: str | Tables, as_of: str | datetime | None = None) -> DataFrame:
     """One greeting per recipient row, numbered per branch."""
     return delivery.branch_greetings(recipient_directory(spark, path))
 
 
-def branch_keys(spark: SparkSession, path: str, as_of: str | datetime | None = None) -> DataFrame:
+def branch_keys(spark: SparkSession, path: str | Tables, as_of: str | datetime | None = None) -> DataFrame:
     """The branches in any report or trend of the run, with directory and manager flags."""
     tables, when = run_context(spark, path, as_of)
     counts = report_row_counts(spark, path, when)
@@ -159,13 +164,13 @@ def branch_keys(spark: SparkSession, path: str, as_of: str | datetime | None = N
     return display.branch_keys(counts, tables["branch_directory"], recipients)
 
 
-def report_sections(spark: SparkSession, path: str, as_of: str | datetime | None = None) -> DataFrame:
+def report_sections(spark: SparkSession, path: str | Tables, as_of: str | datetime | None = None) -> DataFrame:
     """Every report and both trends rendered as one titled, numbered HTML table per branch."""
     tables, when = run_context(spark, path, as_of)
     return daily_run.all_sections(tables, when)
 
 
-def section_sizes(spark: SparkSession, path: str, as_of: str | datetime | None = None) -> DataFrame:
+def section_sizes(spark: SparkSession, path: str | Tables, as_of: str | datetime | None = None) -> DataFrame:
     """Per branch and section: rows shown and HTML size in bytes.
 
     Each section, and each branch document, is a single value, so these sizes are what
@@ -177,13 +182,13 @@ def section_sizes(spark: SparkSession, path: str, as_of: str | datetime | None =
         "ac_branch", "ordinal", "n_rows", "CAST(octet_length(html) AS BIGINT) AS html_bytes")
 
 
-def branch_documents(spark: SparkSession, path: str, as_of: str | datetime | None = None) -> DataFrame:
+def branch_documents(spark: SparkSession, path: str | Tables, as_of: str | datetime | None = None) -> DataFrame:
     """One assembled document per branch: greetings, then every section in order."""
     tables, when = run_context(spark, path, as_of)
     return daily_run.documents_from(daily_run.all_sections(tables, when), tables)
 
 
-def delivery_manifest(spark: SparkSession, path: str, as_of: str | datetime | None = None) -> DataFrame:
+def delivery_manifest(spark: SparkSession, path: str | Tables, as_of: str | datetime | None = None) -> DataFrame:
     """Every recipient row with whether its branch has a document, and its section count.
 
     A branch has a document exactly when it has a section, so the section counts come
@@ -194,26 +199,26 @@ def delivery_manifest(spark: SparkSession, path: str, as_of: str | datetime | No
     return delivery.delivery_manifest(recipients, daily_run.section_counts(tables, when))
 
 
-def section_store_roundtrip(spark: SparkSession, path: str, as_of: str | datetime | None = None) -> DataFrame:
+def section_store_roundtrip(spark: SparkSession, path: str | Tables, as_of: str | datetime | None = None) -> DataFrame:
     """Writes the run's sections to a new section store of this run and reads them back."""
     tables, when = run_context(spark, path, as_of)
     return daily_run.store_sections(spark, tables, when, stores.run_folder(spark, when))
 
 
-def document_store_roundtrip(spark: SparkSession, path: str, as_of: str | datetime | None = None) -> DataFrame:
+def document_store_roundtrip(spark: SparkSession, path: str | Tables, as_of: str | datetime | None = None) -> DataFrame:
     """Writes one document per branch to a new document store of this run and reads them back."""
     tables, when = run_context(spark, path, as_of)
     sections = daily_run.all_sections(tables, when)
     return daily_run.store_documents(spark, sections, tables, stores.run_folder(spark, when))
 
 
-def daily_branch_outbox(spark: SparkSession, path: str, as_of: str | datetime | None = None) -> DataFrame:
+def daily_branch_outbox(spark: SparkSession, path: str | Tables, as_of: str | datetime | None = None) -> DataFrame:
     """The whole daily run, written to its stores; returns the outbox as written."""
     tables, when = run_context(spark, path, as_of)
     return daily_run.run_daily(spark, tables, when)
 
 
-def current_outbox(spark: SparkSession, path: str, as_of: str | datetime | None = None) -> DataFrame:
+def current_outbox(spark: SparkSession, path: str | Tables, as_of: str | datetime | None = None) -> DataFrame:
     """The outbox of the newest finished run of the day; unfinished runs are passed over."""
     _, when = run_context(spark, path, as_of)
     return stores.read_outbox(spark, f"{stores.current_run(spark, when)}/outbox")

@@ -1,78 +1,37 @@
 """Join helpers.
 
-Spark already broadcasts a join side whose estimated size is under
-``spark.sql.autoBroadcastJoinThreshold``, and AQE re-plans from measured sizes.  For a
-file-backed lookup the estimate is the file size, which is right.  For a side that is
-small only after a selective filter (the day's clearing debits, the day's term
-deposits) the static estimate is the whole table, so Spark would shuffle the large
-other side too.  ``small_side`` measures such a side with one bounded aggregate of
-its rows and bytes and hints the broadcast only when both are under their limits;
-otherwise the plan is left to the optimiser, which shuffles both sides on the join key.
+Spark broadcasts a join side that it knows to be under
+``spark.sql.autoBroadcastJoinThreshold`` and shuffles both sides otherwise.  For a
+file-backed lookup it knows the file size.  A side that is small only after a selective
+filter (the day's clearing debits, the day's term deposits) is taken for as large as its
+whole table, so such a side is stored first: its table is then read once, and Spark
+chooses the join by the true size.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+import uuid
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql import DataFrame
 
-# Largest row count and size a filtered side may have to be broadcast to every executor.
-BROADCAST_MAX_ROWS = 500_000
-BROADCAST_MAX_BYTES = 64 * 1024 * 1024
-
-
-def _row_bytes(df: DataFrame) -> Column:
-    """A row's size as the broadcast holds it, near enough: text and binary by their
-    length, other values by a fixed 16 bytes."""
-    sizes = [
-        F.coalesce(F.octet_length(F.col(f"`{f.name}`")), F.lit(0)) if isinstance(f.dataType, (StringType, BinaryType))
-        else F.lit(16)
-        for f in df.schema.fields
-    ]
-    return reduce(lambda a, b: a + b, sizes, F.lit(0)).cast("bigint")
-
-
-def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
-             max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows and ``max_bytes`` bytes.
-
-    Runs one aggregate over at most ``max_rows + 1`` rows, so its cost is bounded too;
-    it reads only what the filters and column pruning leave of the scan.  Long text
-    values count by their length, so a few rows with huge names cannot slip through.
-    """
-    sized = df.limit(max_rows + 1).agg(
-        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(_row_bytes(df)), F.lit(0)).alias("b")).first()
-    return sized["n"] <= max_rows and sized["b"] <= max_bytes
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
-               max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
-    """``df`` with a broadcast hint when an aggregate proves it small in rows and bytes."""
-    return F.broadcast(df) if is_small(df, max_rows, max_bytes) else df
+from branchwise.sources.stores import output_root
 
 
 def materialized(df: DataFrame) -> DataFrame:
-    """``df`` written once to the session's checkpoint folder and read from there.
+    """``df`` written once as Parquet to the cluster's shared folder and read from there.
 
-    Used for a small intermediate result that two later joins read, so the large scan
-    behind it runs once and a lost executor recomputes nothing before it.
+    A lost executor repeats nothing before this point.
     """
-    from branchwise.sources.stores import output_root
-
-    output_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = f"{output_root(df.sparkSession)}/branchwise/steps/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def lookup_matching(small: DataFrame, large: DataFrame, small_key: str, large_key: str) -> DataFrame:
-    """The rows of ``large`` whose key occurs in ``small``, for a later outer join.
+def lookup_matching(rows: DataFrame, lookup: DataFrame, key: str, lookup_key: str) -> DataFrame:
+    """The rows of ``lookup`` whose key occurs in ``rows``, for a later outer join.
 
-    Spark can broadcast only the right side of a left outer join, so a small left side
-    would otherwise shuffle the whole large right side.  Semi-joining the large side
-    with the broadcast distinct keys of the small side reads it once, without a shuffle,
-    and leaves a side as small as the keys, which the outer join then broadcasts.
-    Use it only when ``small`` is proven small.
+    Spark can broadcast only the right side of a left outer join, so a large lookup would
+    be shuffled whole even for a few rows.  Cut down to their keys first, it is not.
     """
-    keys = F.broadcast(small.select(F.col(small_key).alias("_key")).distinct())
-    return large.join(keys, large[large_key] == keys["_key"], "left_semi")
+    keys = rows.select(rows[key].alias("_key"))
+    return lookup.join(keys, lookup[lookup_key] == keys["_key"], "left_semi")

@@ -39,9 +39,9 @@ def account_kyc_status(tables: Mapping[str, DataFrame], as_of: datetime | None =
     )
 
 
-def _movements(tables: Mapping[str, DataFrame], debit: bool) -> DataFrame:
+def _movements(tables: Mapping[str, DataFrame], debit: bool, at_least: int) -> DataFrame:
     diff = F.col("amount") - F.col("prev_amount")
-    moved = diff <= -LARGE_MOVEMENT if debit else diff >= LARGE_MOVEMENT
+    moved = diff <= -at_least if debit else diff >= at_least
     return accounts(tables).where(moved).select(
         "ac_branch",
         "account",
@@ -53,20 +53,22 @@ def _movements(tables: Mapping[str, DataFrame], debit: bool) -> DataFrame:
     )
 
 
-def large_debit_movements(tables: Mapping[str, DataFrame], as_of: datetime | None = None) -> DataFrame:
+def large_debit_movements(tables: Mapping[str, DataFrame], as_of: datetime | None = None,
+                          at_least: int = LARGE_MOVEMENT) -> DataFrame:
     """Accounts whose balance fell by at least one million since the previous day.
 
     Shown largest debit first (ascending movement).
     """
-    return _movements(tables, debit=True)
+    return _movements(tables, True, at_least)
 
 
-def large_credit_movements(tables: Mapping[str, DataFrame], as_of: datetime | None = None) -> DataFrame:
+def large_credit_movements(tables: Mapping[str, DataFrame], as_of: datetime | None = None,
+                           at_least: int = LARGE_MOVEMENT) -> DataFrame:
     """Accounts whose balance rose by at least one million since the previous day.
 
     Shown in ascending movement, so the smallest qualifying credit comes first.
     """
-    return _movements(tables, debit=False)
+    return _movements(tables, False, at_least)
 
 
 def accounts_opened(tables: Mapping[str, DataFrame], as_of: datetime) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
+from inspect import Parameter, signature
 
 from pyspark.sql import DataFrame
 
@@ -34,6 +35,11 @@ class ReportSpec:
     hidden: tuple[str, ...] = field(default=())
     totals: bool = False
 
+    @property
+    def dated(self) -> bool:
+        """Whether the report depends on the run clock: its function then requires ``as_of``."""
+        return signature(self.build).parameters["as_of"].default is Parameter.empty
+
 
 REPORTS: tuple[ReportSpec, ...] = (
     ReportSpec("deposit_budget_variance", 1, "Deposits against budget", marts.deposit_budget_variance, totals=True),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from branchwise.functions.clock import day_at_most, recent, shifted
 from branchwise.functions.codes import branch_code, code_in, code_is_not
-from branchwise.operators.joins import small_side
+from branchwise.operators.joins import materialized
 
 HEAD_OFFICE = "KTM"
 LIQUIDATED = "LIQ"
@@ -34,13 +34,16 @@ def _with_customer(deposits: DataFrame, tables: Mapping[str, DataFrame],
                    with_mobile: bool) -> DataFrame:
     """Joins term deposits to the customer file; deposits of unknown customers drop out.
 
-    The day's deposits are few next to the customer file, so they are broadcast when a
-    count shows them small, and the customer file is scanned once without a shuffle.
+    The day's deposits are usually few next to the customer file.  They are stored once,
+    so Spark sees their size and needs no shuffle of the customer file for them.
     """
     customers = tables["customer_live"].select(
         F.col("customer"), F.col("name").alias("_customer_name"), "mobile"
     )
-    joined = small_side(deposits).join(customers, F.col("cust_no") == F.col("customer"), "inner")
+    day = materialized(deposits.select(
+        "ac_branch", "deal_id", "cust_no", "category", "amount", "open_date", "mat_date", "rate",
+        "int_amount", "tax_amount", "cust_ref", "ccy", "bank_date"))
+    joined = day.join(customers, F.col("cust_no") == F.col("customer"), "inner")
     cols = [
         "ac_branch",
         F.col("deal_id").alias("mmid"),
@@ -72,12 +75,13 @@ def fixed_deposits_opened(tables: Mapping[str, DataFrame], as_of: datetime) -> D
     return _with_customer(d, tables, with_mobile=False)
 
 
-def fixed_deposits_maturing(tables: Mapping[str, DataFrame], as_of: datetime) -> DataFrame:
+def fixed_deposits_maturing(tables: Mapping[str, DataFrame], as_of: datetime,
+                            days: int = MATURING_DAYS) -> DataFrame:
     """Term deposits maturing within ten days, including those already matured, with the
     customer's mobile; soonest first."""
     d = deals(tables, "MM").where(
         recent("bank_date", as_of)
-        & (F.col("mat_date") <= shifted(as_of, MATURING_DAYS))
+        & (F.col("mat_date") <= shifted(as_of, days))
         & code_is_not("status", LIQUIDATED)
     )
     return _with_customer(d, tables, with_mobile=True)

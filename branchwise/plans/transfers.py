@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from branchwise.functions.clock import day_at_least, recent
 from branchwise.functions.codes import branch_code, code_in
-from branchwise.operators.joins import is_small, lookup_matching, materialized
+from branchwise.operators.joins import lookup_matching, materialized
 
 INWARD_CLEARING = "ACCL"
 LARGE_CLEARING = 1000000
@@ -71,30 +71,26 @@ def fund_transfers_by_type(tables: Mapping[str, DataFrame], as_of: datetime) ->
     )
 
 
-def large_inward_clearing(tables: Mapping[str, DataFrame], as_of: datetime) -> DataFrame:
+def large_inward_clearing(tables: Mapping[str, DataFrame], as_of: datetime,
+                          at_least: int = LARGE_CLEARING) -> DataFrame:
     """Recent inward clearing debits of at least one million, under the debited account's
     branch, with the account holder's mobile number where the customer is known.
 
-    The clearing rows are few next to the account and customer files.  When a count
-    proves them small they are broadcast to the account scan, and the customer file is
-    first cut down to the customers they name (see ``lookup_matching``), so neither
-    large file is shuffled.  Otherwise both joins shuffle on their keys.
+    The clearing rows are usually few next to the account and customer files.  They are
+    stored once, so Spark sees their size and needs to shuffle neither large file for them.
     """
-    t = tables["fund_transfers"].where(
+    t = materialized(tables["fund_transfers"].where(
         code_in("ft_txn_type", INWARD_CLEARING)
         & recent("bank_date", as_of)
-        & (F.col("damount_amt") >= LARGE_CLEARING)
+        & (F.col("damount_amt") >= at_least)
     ).select("clr_bank_code", "ft_dr_acc_no", "dr_cust_name", "damount_amt",
-             "dvalue_date", "ftid", "bank_date")
-    small = is_small(t)
+             "dvalue_date", "ftid", "bank_date"))
     acc = tables["account_live"].select(
         F.col("account"), branch_code("ac_branch").alias("ac_branch"), F.col("customer")
     )
-    with_acc = (F.broadcast(t) if small else t).join(acc, t["ft_dr_acc_no"] == acc["account"], "inner")
-    cust = tables["customer_live"].select(F.col("customer").alias("_cust"), "mobile")
-    if small:
-        with_acc = materialized(with_acc)
-        cust = F.broadcast(lookup_matching(with_acc, cust, "customer", "_cust"))
+    with_acc = materialized(t.join(acc, t["ft_dr_acc_no"] == acc["account"], "inner"))
+    cust = lookup_matching(
+        with_acc, tables["customer_live"].select(F.col("customer").alias("_cust"), "mobile"), "customer", "_cust")
     joined = with_acc.join(cust, with_acc["customer"] == cust["_cust"], "left")
     return joined.select(
         "ac_branch",

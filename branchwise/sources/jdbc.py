@@ -2,17 +2,15 @@
 
 The daily tables can come from the bank's database instead of Parquet files.  The read
 is split into ``partitions`` parallel range queries on a numeric or date column when
-one is given, so a large table is not pulled through one connection.  The result is
-checked against the table's declared schema like any other source.
+one is given, so a large table is not pulled through one connection.  The results go
+into ``Tables(spark, frames={name: ...})``, which every job takes in place of a folder.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from branchwise.sources.schemas import SOURCE_SCHEMAS
-from branchwise.sources.tables import check_schema
+from branchwise.sources.tables import as_declared
 
 
 def read_jdbc(spark: SparkSession, url: str, name: str, *, table: str | None = None,
@@ -21,9 +19,7 @@ def read_jdbc(spark: SparkSession, url: str, name: str, *, table: str | None = N
               partitions: int | None = None) -> DataFrame:
     """Reads source ``name`` from database ``table`` (default: the same name).
 
-    Columns are selected and cast to the declared types, so the database's own types
-    (``numeric``, ``datetime``) map onto the declared decimals and timestamps; a missing
-    column fails the read.
+    Its columns are matched and cast by ``as_declared``.
     """
     reader = spark.read.format("jdbc").option("url", url).option("dbtable", table or name)
     for key, value in (properties or {}).items():
@@ -32,12 +28,4 @@ def read_jdbc(spark: SparkSession, url: str, name: str, *, table: str | None = N
         reader = (reader.option("partitionColumn", partition_column)
                   .option("lowerBound", lower_bound).option("upperBound", upper_bound)
                   .option("numPartitions", partitions or 8))
-    raw = reader.load()
-    declared = SOURCE_SCHEMAS[name]
-    present = {c.lower(): c for c in raw.columns}
-    missing = [f.name for f in declared.fields if f.name not in present]
-    if missing:
-        raise ValueError(f"{name}: the database table lacks columns {missing}")
-    df = raw.select(*[F.col(present[f.name]).cast(f.dataType).alias(f.name) for f in declared.fields])
-    check_schema(name, df.schema, declared)
-    return df
+    return as_declared(reader.load(), name)

@@ -42,6 +42,21 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return df.select(*[F.col(f.name) for f in declared.fields])
 
 
+def as_declared(raw: DataFrame, name: str) -> DataFrame:
+    """``raw`` with the columns and types declared for source ``name``.
+
+    Columns are matched by name, ignoring case, and cast, so another system's types
+    (``numeric``, ``datetime``) become the declared decimals and timestamps.  Further
+    columns are dropped; a missing one is an error.
+    """
+    declared = SOURCE_SCHEMAS[name]
+    present = {c.lower(): c for c in raw.columns}
+    missing = [f.name for f in declared.fields if f.name not in present]
+    if missing:
+        raise SchemaMismatch(f"{name}: the source lacks columns {missing}")
+    return raw.select(*[F.col(f"`{present[f.name]}`").cast(f.dataType).alias(f.name) for f in declared.fields])
+
+
 class Tables(Mapping[str, DataFrame]):
     """The source tables of one run, read on first use from one folder.
 
@@ -80,6 +95,11 @@ class Tables(Mapping[str, DataFrame]):
         return len(SOURCE_SCHEMAS)
 
 
+def open_tables(spark: SparkSession, source: str | Tables) -> Tables:
+    """The tables of a folder; ready-made ones are returned as they are."""
+    return source if isinstance(source, Tables) else Tables(spark, source)
+
+
 def load_sources(tables: Tables) -> DataFrame:
     """One row per source table: its name, rows read (repeats included), declared columns.
 

@@ -69,16 +69,24 @@ def test_manifest_counts_equal_the_documents(spark, scale):
     assert Counter(map(tuple, manifest.collect())) == Counter(map(tuple, from_documents.collect()))
 
 
-def test_small_side_needs_few_rows_and_few_bytes(spark):
-    from branchwise.operators.joins import is_small
-
-    # Made-up customer rows for the test; one holds a very long name.
-    rows = spark.createDataFrame(
-        [(1, "short"), (2, None), (3, "x" * 5000)], "id bigint, name string")
-    assert is_small(rows, max_rows=3, max_bytes=10_000)
-    assert not is_small(rows, max_rows=2, max_bytes=10_000)
-    assert not is_small(rows, max_rows=3, max_bytes=4_000)
-    assert is_small(rows.where("id < 0"), max_rows=0, max_bytes=0)
+@pytest.mark.parametrize("key, filtered", [
+    ("large_inward_clearing", "fund_transfers"), ("fixed_deposits_opened", "deal_book"),
+    ("fixed_deposits_maturing", "deal_book"),
+])
+def test_joins_give_equal_rows_broadcast_or_shuffled(spark, key, filtered):
+    tables = Tables(spark, scale_dir("sf0.01"))
+    broadcast = BY_KEY[key].build(tables, AS_OF)
+    # The filtered table was read once, when its rows were stored.
+    assert "BroadcastHashJoin" in plan_of(broadcast) and f"{filtered}.parquet" not in plan_of(broadcast)
+    rows = Counter(map(tuple, broadcast.collect()))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        shuffled = BY_KEY[key].build(tables, AS_OF)
+        assert "BroadcastHashJoin" not in plan_of(shuffled)
+        assert Counter(map(tuple, shuffled.collect())) == rows and rows
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
 def test_all_sections_share_one_range_shuffle(spark):
