@@ -10,7 +10,8 @@ Equal texts are one node.  Nodes with an equal band of registers meet in a bucke
 each is paired with the bucket's leader only.  Pairs are verified on the texts: the Jaccard
 similarity of their shingle sets must reach ``SIMILARITY``.  Verified pairs join classes.
 Buckets that still hold several classes are then compared in full if they are small; larger
-ones get new leaders, several at a time, until a round joins no more classes.
+ones get new leaders, several at a time, until a round joins no more classes.  The pairs left
+in them are then found exactly: similar texts share one of their rarest shingles.
 
 A text of one to four words is one shingle.  A text without words is like no other text,
 not even an equal one.  Of repeated rows one stays.
@@ -24,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, IntegerType, LongType
 
 from branchwise.llm.components import components
 from branchwise.llm.store import stored
@@ -36,6 +37,7 @@ BANDS, ROWS = 24, 5
 REGISTERS = BANDS * ROWS
 SMALL_BUCKET = 8
 LEADERS = 4
+SIZE_STEP = 1.05
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -119,6 +121,12 @@ def jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(out, pa.float64())
 
 
+@F.arrow_udf(ArrayType(IntegerType()))
+def members(sets: pa.Array) -> pa.Array:
+    """The different hashes of a shingle set."""
+    return pa.array([np.unique(np.frombuffer(x.as_buffer(), dtype="<i4")) for x in sets], pa.list_(pa.int32()))
+
+
 def _key() -> Column:
     return F.unhex(F.md5("text")).alias("key")
 
@@ -155,6 +163,34 @@ def _all_pairs(buckets: DataFrame) -> DataFrame:
     return small.join(other, "bucket").where("key < b and root <> root_b").select(F.col("key").alias("a"), "b").distinct()
 
 
+def _rare_pairs(nodes: DataFrame, similarity: float) -> DataFrame:
+    """``(a, b)``: every pair of different classes that can reach ``similarity``, and few others.
+
+    ``nodes``: key, root and set.  All texts rank their shingles alike, those in the fewest
+    classes first.  Texts of x and y shingles are similar if they share at least
+    ``s / (1 + s) * (x + y)``, so the first one they share has at least as many from there on
+    in both.  Texts meet by that shingle and by steps of size, so that each looks no further
+    down its ranking than the size of the other asks for.
+    """
+    part = similarity / (1 + similarity)
+    sized = nodes.select("key", "root", members("set").alias("items")).withColumn("size", F.size("items"))
+    items = stored(sized.select("key", "root", "size", F.explode("items").alias("item")))
+    # A shingle within one class links no others; it only takes a place at the front.
+    spread = items.select("item", "root").distinct().groupBy("item").agg(F.count(F.lit(1)).alias("classes")).where("classes > 1")
+    ranked = items.join(spread, "item").groupBy("key", "root", "size").agg(F.sort_array(F.collect_list(F.struct("classes", "item"))).alias("shared"))
+    placed = ranked.select("key", "root", "size", (F.col("size") - F.size("shared")).alias("front"), F.posexplode("shared").alias("i", "at")).select(
+        "key", "root", "size", F.col("at.item").alias("item"), (F.col("size") - F.col("front") - F.col("i")).alias("rest"))
+    step = lambda size: F.floor(F.log(size) / np.log(SIZE_STEP)).cast("int")
+    smallest, largest = F.col("size") * similarity - 1e-6, F.col("rest") / part - F.col("size") + 1e-6
+    reach = stored(placed.where(largest >= smallest).select(
+        "*", step(F.col("size")).alias("step"), F.explode(F.sequence(step(smallest), step(F.least(largest, F.col("size") / similarity + 1e-6)))).alias("other")))
+    a, b = reach.alias("a"), reach.alias("b")
+    enough = F.least("a.rest", "b.rest") >= part * (F.col("a.size") + F.col("b.size")) - 1e-6
+    met = (F.col("a.item") == F.col("b.item")) & (F.col("a.step") == F.col("b.other")) & (F.col("a.other") == F.col("b.step"))
+    return a.join(b, met & (F.col("a.key") < F.col("b.key")) & (F.col("a.root") != F.col("b.root")) & enough).select(
+        F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct()
+
+
 def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``(key, root)`` for every text that is similar to a different one."""
     nodes = stored(docs.select(_key(), _id(), bands("text").alias("bands")).where("bands is not null")
@@ -183,11 +219,15 @@ def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
         leaders = reduce(DataFrame.union, [_leader_pairs(left, seed + i) for i in range(LEADERS)])
         found = stored(found.union(compared(leaders.select("a", "b").distinct())))
         if found.isEmpty():
-            return roots
+            break
         links = links.union(found)
         roots = components(links).withColumnRenamed("node", "key")
         left = _open_buckets(left.select("key", "bucket"), roots)
         found, seed = found.limit(0), seed + LEADERS
+    if left.isEmpty():
+        return roots
+    last = compared(_rare_pairs(sets.join(left.select("key", "root").distinct(), "key"), similarity))
+    return roots if last.isEmpty() else components(links.union(last)).withColumnRenamed("node", "key")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

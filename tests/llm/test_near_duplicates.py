@@ -59,6 +59,16 @@ def test_classes_equal_brute_force(spark):
     assert ids.count(None) == 1
 
 
+def test_pairs_in_a_large_bucket_of_other_classes(spark):
+    # Every text shares a long template at a similarity of 0.78; ten pairs share more, at 0.83.
+    template = [f"t{i}" for i in range(176)]
+    tails = [[f"p{i // 2 if i < 20 else i}x{j}" for j in range(6)] + [f"u{i}x{j}" for j in range(18)] for i in range(300)]
+    texts = [" ".join(template + tail) for tail in tails]
+    docs = spark.createDataFrame([(i, t, "en", "s", 1, "own", "own") for i, t in enumerate(texts)], DOCS)
+    got = {r.doc_id: r.class_id for r in nd.near_duplicates(docs).collect()}
+    assert got == {i: i - i % 2 if i < 20 else i for i in range(300)}
+
+
 def test_registers_estimate_probability_jaccard():
     one, two = np.arange(1, 41, dtype=np.uint64), np.arange(11, 51, dtype=np.uint64)
     w1, w2 = np.where(one > 30, 5, 1), np.where(two > 30, 5, 1)
