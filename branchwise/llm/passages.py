@@ -6,7 +6,8 @@ that any other one covers are removed.  Runs of fewer than ``MIN_WORDS`` words a
 phrases rather than passages and are left alone.
 
 A sentence ends after full stops, exclamation or question marks or line ends and the blanks
-that follow; put together again, the sentences are the text.  A NULL text stays NULL.  Rows
+that follow; put together again, the sentences are the text.  The blanks and line ends behind
+a sentence do not count when sentences are compared.  A NULL text stays NULL.  Rows
 without a doc_id come last.  Rows that repeat a doc_id and its text are treated as one.
 """
 
@@ -32,7 +33,7 @@ def _identity() -> list[Column]:
 
 def _runs(docs: DataFrame) -> DataFrame:
     """``(id, key, number, run)``: the hash of the run that starts at each sentence."""
-    trimmed = F.transform(_sentences(F.col("text")), lambda s: F.rtrim(s))
+    trimmed = F.transform(_sentences(F.col("text")), lambda s: F.regexp_replace(s, r"\s+$", ""))
     cut = docs.where("text is not null").select(*_identity(), trimmed.alias("sentences"))
     sizes = F.transform("sentences", lambda s: F.length(s) - F.length(F.replace(s, F.lit(" "))) + 1)
     hashed = cut.select("id", "key", F.transform("sentences", lambda s: F.xxhash64(s)).alias("hashes"), sizes.alias("sizes"))

@@ -15,7 +15,7 @@ def brute(texts):
     seen, out = set(), {}
     for i, text in sorted(texts.items()):
         parts = re.findall(passages.SENTENCE, text or "")
-        keys = [p.rstrip(" ") for p in parts]
+        keys = [p.rstrip(" \t\n\x0b\f\r") for p in parts]
         gone = set()
         for at in range(len(parts) - passages.SPAN + 1):
             run = tuple(keys[at:at + passages.SPAN])
@@ -42,5 +42,12 @@ def test_equals_brute_force(spark):
     assert kept.count((100, passage)) == 2 and dict(kept)[None] == "And it ends."
 
 
+def test_line_ends_behind_a_sentence_do_not_count(spark):
+    passage = "This passage has quite a few words in it. It goes on for some more words here."
+    docs = spark.createDataFrame([(1, passage + "\nMore.", "own", "own"), (2, passage, "own", "own"), (3, passage.replace(". ", ".\r\n"), "own", "own")], DOCS)
+    got = {r.row.doc_id: r.kept for r in passages.without_repeated_passages(docs).collect()}
+    assert got == {1: passage + "\nMore.", 2: "", 3: ""}
+
+
 def test_no_documents(spark):
     assert passages.without_repeated_passages(spark.createDataFrame([], DOCS)).count() == 0
