@@ -8,6 +8,7 @@ shared folder, so a lost executor repeats one stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from branchwise.llm import lines, mixing, near_duplicates, packing, quality
 from branchwise.llm.queries import read, tokenizer_file
@@ -36,10 +37,23 @@ def mix_sources(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     return mixing.in_mixed_order(docs, mixing.source_weights(docs))
 
 
+def in_written_order(docs: DataFrame) -> DataFrame:
+    """The rows of a stored table in the order they were written.
+
+    Spark reads large files first, whatever their names.
+    """
+    file, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    placed = docs.select("*", F.struct(F.length(file).alias("digits"), file.alias("file"), row.alias("row")).alias("_place"))
+    return placed.orderBy("_place").drop("_place")
+
+
 def pack_sequences(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
-    """Cuts the documents into token sequences whose lengths are powers of two."""
+    """Cuts the documents into token sequences whose lengths are powers of two.
+
+    ``docs`` is a stored table; the sequences of each length keep the order it was written in.
+    """
     small_batches(spark)
-    return packing.pack_documents(docs, tokenizer_file())
+    return packing.pack_documents(in_written_order(docs), tokenizer_file())
 
 
 STAGES = [
