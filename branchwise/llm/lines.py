@@ -6,9 +6,11 @@ places gets a template: a position keeps its token where one token has most of t
 and is a variable field elsewhere.  Lines that fit a template with few variable fields are
 boilerplate (notices, headers, counters) and are dropped from every document.
 
-Copies of whole documents repeat their lines too, and must not lose their text for it.  So a
-leaf counts only if its lines stand between different neighbours: in at least ``MIN_PLACES``
-pairs of neighbours, and in as many as ``MIN_VARIETY`` of the different texts that hold it.
+Copies of whole documents repeat their lines too, and must not lose their text for it.  They
+have little text besides what recurs.  So a template counts only if ``MIN_TEXTS`` different
+texts that hold it, and ``MIN_SHARE`` of all that do, have text of their own: lines without a
+template make up at least ``OWN_TEXT`` of their characters.  What stands next to a line does
+not matter.
 
 A NULL text stays NULL, and a line with fewer than ``MIN_TOKENS`` tokens always stays.
 Everything is computed per text, so repeated rows are treated alike.
@@ -23,8 +25,9 @@ from branchwise.llm.store import stored
 
 LEADING = 3
 MIN_TOKENS = 3
-MIN_PLACES = 10
-MIN_VARIETY = 0.5
+MIN_TEXTS = 10
+MIN_SHARE = 0.3
+OWN_TEXT = 1 / 3
 MIN_CONSTANT = 0.8
 
 
@@ -39,28 +42,24 @@ def _leaf(line: Column) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Each text's key and its lines: number, leaf, line and neighbours' leaves."""
+    """Each text's key and characters, and its lines: number, leaf and line."""
     texts = docs.where("text is not null").select(F.md5("text").alias("key"), F.split("text", "\n").alias("lines"))
     trimmed = texts.select("key", F.transform("lines", lambda x: F.trim(x)).alias("lines"))
-    paths = trimmed.select("key", "lines", F.transform("lines", _leaf).alias("paths"))
-    none = F.array(F.lit(None).cast("bigint"))
-    around = F.arrays_zip("lines", "paths", F.concat(none, "paths").alias("before"), F.slice("paths", 2, F.greatest(F.size("paths") - 1, F.lit(0))).alias("after"))
-    return paths.select("key", F.posexplode(around).alias("number", "at")).where("at.paths is not null").select(
-        "key", "number", F.col("at.lines").alias("line"), F.col("at.paths").alias("leaf"), F.xxhash64("at.before", "at.after").alias("place"))
+    each = trimmed.select("key", F.length(F.array_join("lines", "")).alias("total"), F.posexplode("lines").alias("number", "line"))
+    return each.withColumn("leaf", _leaf(F.col("line"))).where("leaf is not null")
 
 
 def frequent_leaves(docs: DataFrame) -> DataFrame:
-    """Leaves whose lines recur across documents between different neighbours."""
-    where = _lines(docs).select("leaf", "place", "key").distinct()
-    places = where.groupBy("leaf", "place").agg(F.count(F.lit(1)).alias("texts"))
-    return places.groupBy("leaf").agg(F.count(F.lit(1)).alias("places"), F.sum("texts").alias("texts")).where(
-        (F.col("places") >= MIN_PLACES) & (F.col("places") >= MIN_VARIETY * F.col("texts"))).select("leaf")
+    """Leaves whose lines recur across different texts."""
+    return _lines(docs).select("leaf", "key").distinct().groupBy("leaf").agg(F.count(F.lit(1)).alias("texts")).where(
+        F.col("texts") >= MIN_TEXTS).select("leaf")
 
 
 def templates(lines: DataFrame) -> DataFrame:
     """``(leaf, fields)``: the constant tokens of a leaf by position, NULL for variable ones."""
-    tokens = lines.select("leaf", F.posexplode("tokens").alias("at", "token"))
-    counted = tokens.groupBy("leaf", "at", "token").agg(F.count(F.lit(1)).alias("n"))
+    same = lines.groupBy("leaf", "masked").agg(F.count(F.lit(1)).alias("times"))
+    tokens = same.select("leaf", "times", F.posexplode(F.split("masked", " ")).alias("at", "token"))
+    counted = tokens.groupBy("leaf", "at", "token").agg(F.sum("times").alias("n"))
     fields = counted.groupBy("leaf", "at").agg(F.max(F.struct("n", "token")).alias("top"), F.sum("n").alias("all")).select(
         "leaf", "at", F.when(F.col("top.n") * 2 > F.col("all"), F.col("top.token")).alias("token"))
     listed = fields.groupBy("leaf").agg(F.sort_array(F.collect_list(F.struct("at", "token"))).alias("fields"))
@@ -71,9 +70,17 @@ def templates(lines: DataFrame) -> DataFrame:
 def boilerplate(docs: DataFrame) -> DataFrame:
     """``(key, dropped)``: for each text with boilerplate, the numbers of those lines."""
     leaves = stored(frequent_leaves(docs))
-    lines = stored(_lines(docs).join(leaves, "leaf").select("key", "number", "leaf", F.split(_masked(F.col("line")), " ").alias("tokens")))
-    fits = F.forall(F.zip_with("tokens", "fields", lambda a, b: b.isNull() | (a == b)), lambda x: x)
-    hits = lines.join(stored(templates(lines)), "leaf").where(fits)
+    lines = stored(_lines(docs).join(leaves, "leaf").select(
+        "key", "total", "number", "leaf", F.length("line").alias("chars"), _masked(F.col("line")).alias("masked")))
+    fits = F.forall(F.zip_with(F.split("masked", " "), "fields", lambda a, b: b.isNull() | (a == b)), lambda x: x)
+    found = lines.join(stored(templates(lines)), "leaf").select("key", "total", F.struct("number", "leaf", "chars", fits.alias("fits")).alias("line"))
+    texts = found.groupBy("key").agg(F.first("total").alias("total"), F.collect_set("line").alias("lines"))
+    recurring = F.aggregate("lines", F.lit(0), lambda n, x: n + x.chars)
+    texts = stored(texts.select("key", "lines", (F.col("total") - recurring >= OWN_TEXT * F.col("total")).cast("int").alias("own")))
+    held = texts.select("own", F.explode(F.array_distinct("lines.leaf")).alias("leaf")).groupBy("leaf").agg(
+        F.sum("own").alias("own"), F.count(F.lit(1)).alias("texts"))
+    common = held.where((F.col("own") >= MIN_TEXTS) & (F.col("own") >= MIN_SHARE * F.col("texts"))).select("leaf")
+    hits = texts.select("key", F.inline("lines")).where("fits").join(common, "leaf")
     return hits.groupBy("key").agg(F.collect_set("number").alias("dropped"))
 
 

@@ -29,5 +29,22 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert [got[k].text for k in (200, 201, None, 202)] == [None, "", "\n \n", ""]
 
 
+def letters(i):
+    return str(i).translate(str.maketrans("0123456789", "qwertyuiop"))
+
+
+def test_notices_go_whatever_stands_next_to_them(spark):
+    # Made-up texts: a notice between blank lines and a footer of three lines, always alike.
+    body = [f"{letters(i)} went over the hill to look at the {letters(i * 7)} there\n{letters(i + 50)} slept under a tree until the evening" for i in range(60)]
+    notice, footer = "This page uses cookies.", "All rights reserved.\nContact us by mail.\nBack to the top"
+    rows = [(i, f"{b}\n\n{notice}\n\n{letters(i + 500)} ends the page with a last word\n{footer}", "en", "s", 1, "own", "own") for i, b in enumerate(body)]
+    # Copies of one text with a changed line each keep their text.
+    copied = [f"the {w} of the copied text is a line that stays" for w in ("start", "middle", "rest", "last part", "end")]
+    copies = ["\n".join([*copied, f"{letters(i)} changed this"]) for i in range(60)]
+    rows += [(100 + i, c, "en", "s", 1, "own", "own") for i, c in enumerate(copies)]
+    got = {r.doc_id: r.text for r in lines.drop_boilerplate(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {i: f"{b}\n\n\n{letters(i + 500)} ends the page with a last word" for i, b in enumerate(body)} | {100 + i: c for i, c in enumerate(copies)}
+
+
 def test_no_documents(spark):
     assert lines.drop_boilerplate(spark.createDataFrame([], DOCS)).count() == 0
