@@ -12,7 +12,8 @@ texts that hold it, and ``MIN_SHARE`` of all that do, have text of their own: li
 template make up at least ``OWN_TEXT`` of their characters.  What stands next to a line does
 not matter.
 
-A NULL text stays NULL, and a line with fewer than ``MIN_TOKENS`` tokens always stays.
+A NULL text stays NULL, and blank lines always stay.  A line of one word is a template like
+any other, so menu entries and buttons go too.
 Everything is computed per text, so repeated rows are treated alike.
 """
 
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from branchwise.llm.store import stored
 
 LEADING = 3
-MIN_TOKENS = 3
+BLANKS = " \t\r\x0b\f"
 MIN_TEXTS = 10
 MIN_SHARE = 0.3
 OWN_TEXT = 1 / 3
@@ -36,15 +37,15 @@ def _masked(text: Column) -> Column:
 
 
 def _leaf(line: Column) -> Column:
-    """Tree path of a line, NULL when it is too short to be parsed."""
+    """Tree path of a line, NULL when it is blank."""
     tokens = F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1
-    return F.when(tokens >= MIN_TOKENS, F.xxhash64(tokens, _masked(F.substring_index(line, " ", LEADING))))
+    return F.when(line != "", F.xxhash64(tokens, _masked(F.substring_index(line, " ", LEADING))))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Each text's key and characters, and its lines: number, leaf and line."""
     texts = docs.where("text is not null").select(F.md5("text").alias("key"), F.split("text", "\n").alias("lines"))
-    trimmed = texts.select("key", F.transform("lines", lambda x: F.trim(x)).alias("lines"))
+    trimmed = texts.select("key", F.transform("lines", lambda x: F.trim(x, F.lit(BLANKS))).alias("lines"))
     each = trimmed.select("key", F.length(F.array_join("lines", "")).alias("total"), F.posexplode("lines").alias("number", "line"))
     return each.withColumn("leaf", _leaf(F.col("line"))).where("leaf is not null")
 

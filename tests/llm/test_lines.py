@@ -46,5 +46,12 @@ def test_notices_go_whatever_stands_next_to_them(spark):
     assert got == {i: f"{b}\n\n\n{letters(i + 500)} ends the page with a last word" for i, b in enumerate(body)} | {100 + i: c for i, c in enumerate(copies)}
 
 
+def test_short_lines_go_and_blank_ones_stay(spark):
+    body = [f"{letters(i)} went over the hill to look at the {letters(i * 7)} there" for i in range(40)]
+    rows = [(i, f"Menu\n\t\r\n{b}\nRead more", "en", "s", 1, "own", "own") for i, b in enumerate(body)]
+    got = {r.doc_id: r.text for r in lines.drop_boilerplate(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {i: f"\t\r\n{b}" for i, b in enumerate(body)}
+
+
 def test_no_documents(spark):
     assert lines.drop_boilerplate(spark.createDataFrame([], DOCS)).count() == 0
