@@ -1,9 +1,10 @@
 """Removing passages that repeat across a corpus, by sliding runs of sentences.
 
 A text is cut into sentences, and every run of ``SPAN`` consecutive sentences is hashed.
-All equal runs of the corpus meet; the first, by doc_id and place, stays, and the sentences
-that any other one covers are removed.  Runs of fewer than ``MIN_WORDS`` words are common
-phrases rather than passages and are left alone.
+All equal runs of the corpus meet, and the first, by doc_id and place, stays.  The others are
+joined where one starts at the sentence after another's start, and the sentences of these
+passages are removed.  Passages of fewer than ``MIN_WORDS`` words are common phrases and are
+left alone.
 
 A sentence ends after full stops, exclamation or question marks or line ends and the blanks
 that follow; put together again, the sentences are the text.  The blanks and line ends behind
@@ -32,7 +33,10 @@ def _identity() -> list[Column]:
 
 
 def _runs(docs: DataFrame) -> DataFrame:
-    """``(id, key, number, run)``: the hash of the run that starts at each sentence."""
+    """``(id, key, number, run, words, rest)``: the run that starts at each sentence.
+
+    ``run`` is its hash, ``words`` the size of its first sentence and ``rest`` that of the others.
+    """
     trimmed = F.transform(_sentences(F.col("text")), lambda s: F.regexp_replace(s, r"\s+$", ""))
     cut = docs.where("text is not null").select(*_identity(), trimmed.alias("sentences"))
     sizes = F.transform("sentences", lambda s: F.length(s) - F.length(F.replace(s, F.lit(" "))) + 1)
@@ -40,8 +44,9 @@ def _runs(docs: DataFrame) -> DataFrame:
     shifted = [F.slice(c, i + 1, F.greatest(F.size(c) - i, F.lit(0))) for c in ("hashes", "sizes") for i in range(SPAN)]
     zipped = F.arrays_zip(*[x.alias(f"c{i}") for i, x in enumerate(shifted)])
     runs = hashed.select("id", "key", F.posexplode(zipped).alias("number", "at"))
-    words = sum((F.col(f"at.c{SPAN + i}") for i in range(1, SPAN)), F.col(f"at.c{SPAN}"))
-    return runs.where(words >= MIN_WORDS).select("id", "key", "number", F.xxhash64(*[f"at.c{i}" for i in range(SPAN)]).alias("run"))
+    rest = sum((F.col(f"at.c{SPAN + i}") for i in range(1, SPAN)), F.lit(0))
+    return runs.where(F.col(f"at.c{2 * SPAN - 1}").isNotNull()).select(
+        "id", "key", "number", F.xxhash64(*[f"at.c{i}" for i in range(SPAN)]).alias("run"), F.col(f"at.c{SPAN}").alias("words"), rest.alias("rest"))
 
 
 def repeated_sentences(docs: DataFrame) -> DataFrame:
@@ -50,8 +55,13 @@ def repeated_sentences(docs: DataFrame) -> DataFrame:
     place = F.struct("id", "key", "number")
     firsts = runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last").select("run", "first")
     again = runs.join(firsts, "run").where(place != F.col("first"))
-    covered = F.explode(F.sequence(F.col("number"), F.col("number") + SPAN - 1))
-    return again.select("id", "key", covered.alias("sentence")).groupBy("id", "key").agg(F.collect_set("sentence").alias("removed"))
+    starts = again.groupBy("id", "key").agg(F.sort_array(F.collect_set(F.struct("number", "words", "rest"))).alias("starts"))
+    each = starts.select("id", "key", F.posexplode("starts").alias("i", "at")).select("id", "key", (F.col("at.number") - F.col("i")).alias("passage"), "at.*")
+    found = each.groupBy("id", "key", "passage").agg(
+        F.min("number").alias("start"), F.max("number").alias("end"), (F.sum("words") + F.max_by("rest", "number")).alias("size"))
+    covered = F.explode(F.sequence(F.col("start"), F.col("end") + SPAN - 1))
+    return found.where(F.col("size") >= MIN_WORDS).select("id", "key", covered.alias("sentence")).groupBy("id", "key").agg(
+        F.collect_set("sentence").alias("removed"))
 
 
 def without_repeated_passages(docs: DataFrame) -> DataFrame:

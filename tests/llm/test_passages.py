@@ -16,13 +16,18 @@ def brute(texts):
     for i, text in sorted(texts.items()):
         parts = re.findall(passages.SENTENCE, text or "")
         keys = [p.rstrip(" \t\n\x0b\f\r") for p in parts]
-        gone = set()
+        gone, again = set(), []
         for at in range(len(parts) - passages.SPAN + 1):
             run = tuple(keys[at:at + passages.SPAN])
-            if sum(k.count(" ") + 1 for k in run) >= passages.MIN_WORDS:
-                if run in seen:
-                    gone.update(range(at, at + passages.SPAN))
-                seen.add(run)
+            if run in seen:
+                again.append(at)
+            seen.add(run)
+        for at in again:
+            end = at
+            while end + 1 in again:
+                end += 1
+            if at - 1 not in again and sum(k.count(" ") + 1 for k in keys[at:end + passages.SPAN]) >= passages.MIN_WORDS:
+                gone.update(range(at, end + passages.SPAN))
         out[i] = None if text is None else "".join(p for at, p in enumerate(parts) if at not in gone)
     return out
 
@@ -39,7 +44,7 @@ def test_equals_brute_force(spark):
     assert "quite a few" not in got[101].kept
     again = docs.unionByName(docs.where("doc_id = 100")).unionByName(spark.createDataFrame([(None, passage, None, None)], DOCS))
     kept = [(r.row.doc_id, r.kept) for r in passages.without_repeated_passages(again).collect()]
-    assert kept.count((100, passage)) == 2 and dict(kept)[None] == "And it ends."
+    assert kept.count((100, passage)) == 2 and dict(kept)[None] == ""
 
 
 def test_line_ends_behind_a_sentence_do_not_count(spark):
@@ -49,5 +54,13 @@ def test_line_ends_behind_a_sentence_do_not_count(spark):
     assert got == {1: passage + "\nMore.", 2: "", 3: ""}
 
 
+def test_passage_of_short_sentences(spark):
+    passage = " ".join(f"Here is part {w}." for w in ("one", "two", "three", "four", "five", "six"))
+    docs = spark.createDataFrame([(1, passage, "own", "own"), (2, f"Before it. {passage} After it.", "own", "own"),
+                                  (3, "Here is part one. Here is part two.", "own", "own")], DOCS)
+    got = {r.row.doc_id: r.kept for r in passages.without_repeated_passages(docs).collect()}
+    assert got == {1: passage, 2: "Before it. After it.", 3: "Here is part one. Here is part two."}
+
+
 def test_no_documents(spark):
     assert passages.without_repeated_passages(spark.createDataFrame([], DOCS)).count() == 0
