@@ -13,11 +13,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchwise.llm import lines, mixing, near_duplicates, packing, passages, quality, repeats, toxicity, vectors, warc
+from branchwise.llm import byte_tokens, lines, mixing, near_duplicates, packing, passages, quality, repeats, toxicity, vectors, warc
 from branchwise.llm.text import small_batches
 from branchwise.sources.stores import output_root
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
 def read(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -25,9 +26,9 @@ def read(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{path.rstrip('/')}/{table}.parquet")
 
 
-def tokenizer_file() -> str:
-    """The tokenizer file, in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_file(name: str = TOKENIZER) -> str:
+    """A tokenizer file, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def toxicity_scores(spark: SparkSession, path: str) -> DataFrame:
@@ -97,3 +98,11 @@ def boilerplate_lines(spark: SparkSession, path: str) -> DataFrame:
     """doc_id, the text without boilerplate lines, and how many were dropped."""
     out = lines.without_boilerplate(read(spark, path, "documents"))
     return out.select("row.doc_id", F.col("kept").alias("text"), F.col("dropped").alias("n_dropped"))
+
+
+def byte_encodings(spark: SparkSession, path: str) -> DataFrame:
+    """The number of tokens of every document, and checksums of its ids and of the bytes decoded from them."""
+    ranks = tokenizer_file(BYTE_RANKS)
+    encoded = read(spark, path, "documents").select("doc_id", byte_tokens.token_ids(F.col("text"), ranks).alias("ids"))
+    return encoded.select("doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2(byte_tokens.decoded(F.col("ids"), ranks), 256).alias("decoded_sha256"))
