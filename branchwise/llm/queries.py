@@ -13,11 +13,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchwise.llm import byte_tokens, lines, mixing, near_duplicates, packing, passages, quality, repeats, toxicity, vectors, warc
+from branchwise.llm import alignment, byte_tokens, lines, mixing, near_duplicates, packing, passages, quality, repeats, toxicity, vector_codes, vectors, warc
 from branchwise.llm.text import small_batches
 from branchwise.sources.stores import output_root
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENS, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
@@ -106,3 +107,16 @@ def byte_encodings(spark: SparkSession, path: str) -> DataFrame:
     encoded = read(spark, path, "documents").select("doc_id", byte_tokens.token_ids(F.col("text"), ranks).alias("ids"))
     return encoded.select("doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2(byte_tokens.decoded(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, path: str) -> DataFrame:
+    """Tokens, groups and links of every document between two tokenizers, scored by how common the links are."""
+    scores, _ = alignment.aligned(read(spark, path, "documents"), tokenizer_file(BYTE_TOKENS), tokenizer_file(PIECES))
+    return scores
+
+
+def vector_codes_of_all(spark: SparkSession, path: str) -> DataFrame:
+    """The code of every vector, its error and that of its label, and a checksum of the codebooks."""
+    codes, books = vector_codes.compressed(read(spark, path, "embeddings"))
+    return vector_codes.with_label_error(codes).select(
+        "vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.lit(vector_codes.checksum(books)).alias("codebooks_sha256"))
