@@ -12,19 +12,21 @@ clearing debits, ``days`` for the maturing deposits.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from branchwise.functions.clock import resolve_as_of
+from branchwise.functions.clock import parse_as_of, resolve_as_of
 from branchwise.operators import burst, delivery, display
+from branchwise.operators.joins import materialized
 from branchwise.operators.render import build_reports
 from branchwise.operators.render import report_sections as _report_sections
 from branchwise.operators.trends import trend_series as _trend_series
-from branchwise.plans import daily_run
+from branchwise.plans import daily_run, loan_analysis, positions
 from branchwise.plans.catalog import BY_KEY, REPORTS, TRENDS
 from branchwise.sources import stores
+from branchwise.sources.intake import TransferStore
 from branchwise.sources.tables import Tables, open_tables
 from branchwise.sources.tables import load_sources as _load_sources
 
@@ -222,3 +224,44 @@ def current_outbox(spark: SparkSession, path: str | Tables, as_of: str | datetim
     """The outbox of the newest finished run of the day; unfinished runs are passed over."""
     _, when = run_context(spark, path, as_of)
     return stores.read_outbox(spark, f"{stores.current_run(spark, when)}/outbox")
+
+
+def transfer_intake(spark: SparkSession, path: str | Tables, store: str, name: str) -> DataFrame:
+    """Takes the folder's transfers into the store in ``store`` as the load ``name``.
+
+    Returns every transfer that the store has seen, with its deliveries and status.  Loading the
+    same name again changes nothing.
+    """
+    transfers = TransferStore(spark, store)
+    transfers.load(name, open_tables(spark, path)["fund_transfers"])
+    return transfers.deliveries()
+
+
+def run_register(spark: SparkSession, path: str | Tables, days: Iterable[str | datetime] = (), store: str | None = None) -> DataFrame:
+    """Runs those of ``days`` that lack a finished run, and lists every attempt in the store."""
+    daily_run.catch_up(spark, open_tables(spark, path), [parse_as_of(day) for day in days], store)
+    return stores.attempts(spark, store).drop("folder")
+
+
+def loan_budget_refresh(spark: SparkSession, path: str | Tables, as_of: str | datetime | None = None) -> DataFrame:
+    """The loan budget mart built from the snapshots, written as a table and read back.
+
+    ``loan_analysis.with_loan_mart`` puts it in the place of the delivered loan lines.
+    """
+    tables, when = run_context(spark, path, as_of)
+    return materialized(loan_analysis.loan_budget_refresh(tables, when))
+
+
+def loan_trend_drivers(spark: SparkSession, path: str | Tables, as_of: str | datetime | None = None) -> DataFrame:
+    """What changed in each branch's loan trend from one date to the next."""
+    return loan_analysis.loan_trend_drivers(*run_context(spark, path, as_of))
+
+
+def interbranch_positions(spark: SparkSession, path: str | Tables, as_of: str | datetime | None = None) -> DataFrame:
+    """What the account holders of each pair of branches paid each other per day."""
+    return positions.interbranch_positions(open_tables(spark, path))
+
+
+def movement_sources(spark: SparkSession, path: str | Tables, as_of: str | datetime | None = None) -> DataFrame:
+    """The transfers behind every large account movement."""
+    return positions.movement_sources(open_tables(spark, path))

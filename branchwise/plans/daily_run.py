@@ -13,7 +13,7 @@ the stopped run left behind, and nothing earlier is deleted.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,3 +88,10 @@ def run_daily(spark: SparkSession, tables: Mapping[str, DataFrame], as_of: datet
     stores.write_outbox(messages, path)
     stores.mark_finished(spark, folder)
     return stores.read_outbox(spark, path)
+
+
+def catch_up(spark: SparkSession, tables: Mapping[str, DataFrame], days: Iterable[datetime], store: str | None = None) -> None:
+    """Runs every one of ``days`` that has no finished run in ``store`` yet, the earliest first."""
+    for as_of in sorted(set(days)):
+        if not stores.has_finished(spark, as_of, store):
+            run_daily(spark, tables, as_of, stores.run_folder(spark, as_of, store))

@@ -23,8 +23,10 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -50,16 +52,21 @@ def output_root(spark: SparkSession) -> str:
     raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
 
 
-def day_folder(spark: SparkSession, as_of: datetime) -> str:
+def run_store(spark: SparkSession) -> str:
+    """The folder that holds all days' runs unless another is named."""
+    return f"{output_root(spark)}/branchwise"
+
+
+def day_folder(spark: SparkSession, as_of: datetime, store: str | None = None) -> str:
     """The folder holding every attempt at the daily run dated ``as_of``."""
-    return f"{output_root(spark)}/branchwise/run-{as_of:%Y%m%dT%H%M%S}"
+    return f"{store or run_store(spark)}/run-{as_of:%Y%m%dT%H%M%S}"
 
 
-def run_folder(spark: SparkSession, as_of: datetime) -> str:
+def run_folder(spark: SparkSession, as_of: datetime, store: str | None = None) -> str:
     """A new attempt folder for one run dated ``as_of``, named by the time it starts
     and a random suffix, so no two runs share one; the stores create it on write."""
     started = datetime.now(timezone.utc)
-    return f"{day_folder(spark, as_of)}/attempt-{started:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    return f"{day_folder(spark, as_of, store)}/attempt-{started:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
 def _strip_newline(c):
@@ -110,11 +117,52 @@ def mark_finished(spark: SparkSession, folder: str) -> None:
     spark.range(1).select(F.current_timestamp().alias("finished_at")).write.mode("errorifexists").parquet(f"{folder}/finished")
 
 
-def current_run(spark: SparkSession, as_of: datetime) -> str:
+def attempts(spark: SparkSession, store: str | None = None) -> DataFrame:
+    """Every attempt that stored something, with what it stored.
+
+    Columns: as_of, attempt (from 1 by start, for each as_of), finished, is_current, n_sections,
+    n_documents, n_messages and folder.  Sections and documents are one file each; only file
+    names are read for them.  An attempt without the record of ``mark_finished`` was stopped, and
+    the newest finished one of its day is the current one.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(store or run_store(spark)).select(
+        F.regexp_extract("path", r"^(.*/run-\d{8}T\d{6}/attempt-[^/]+)/", 1).alias("folder"),
+        F.regexp_extract("path", r"/attempt-[^/]+/(\w+)/", 1).alias("kind")).where("folder <> ''")
+    of = lambda kind: F.count_if(F.col("kind") == kind)
+    found = files.groupBy("folder").agg(of("sections").alias("n_sections"), of("documents").alias("n_documents"),
+                                        (of("finished") > 0).alias("finished"), of("outbox").alias("outbox_files"))
+    # One row for each attempt at a day, so both the list and the window stay small.
+    outboxes = [r.folder for r in found.where("outbox_files > 0").select("folder").collect()]
+    if outboxes:
+        sent = spark.read.option("recursiveFileLookup", "true").parquet(*(f"{folder}/outbox" for folder in outboxes))
+        messages = sent.groupBy(F.regexp_extract(F.col("_metadata.file_path"), r"/(attempt-[^/]+)/", 1).alias("name")).agg(
+            F.count(F.lit(1)).alias("n_messages"))
+    else:
+        messages = spark.createDataFrame([], "name string, n_messages bigint")
+    name = F.regexp_extract("folder", r"/(attempt-[^/]+)$", 1)
+    as_of = F.to_timestamp_ntz(F.regexp_extract("folder", r"/run-(\d{8}T\d{6})/", 1), F.lit("yyyyMMdd'T'HHmmss"))
+    day = Window.partitionBy("as_of")
+    return found.withColumns({"name": name, "as_of": as_of}).join(messages, "name", "left").select(
+        "as_of", F.row_number().over(day.orderBy("name")).alias("attempt"), "finished",
+        F.coalesce(F.col("name") == F.max(F.when(F.col("finished"), F.col("name"))).over(day), F.lit(False)).alias("is_current"),
+        "n_sections", "n_documents", F.coalesce("n_messages", F.lit(0)).alias("n_messages"), "folder")
+
+
+def has_finished(spark: SparkSession, as_of: datetime, store: str | None = None) -> bool:
+    """Whether the day dated ``as_of`` has a finished run."""
+    try:
+        return bool(current_run(spark, as_of, store))
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+
+
+def current_run(spark: SparkSession, as_of: datetime, store: str | None = None) -> str:
     """The folder of the newest attempt dated ``as_of`` that finished.
 
     An attempt without the record of ``mark_finished`` was stopped and doesn't count.
     """
-    marks = spark.read.schema("finished_at timestamp").parquet(f"{day_folder(spark, as_of)}/attempt-*/finished")
+    marks = spark.read.schema("finished_at timestamp").parquet(f"{day_folder(spark, as_of, store)}/attempt-*/finished")
     newest = marks.agg(F.max("_metadata.file_path").alias("path")).first()["path"]
     return newest.rsplit("/finished/", 1)[0]
