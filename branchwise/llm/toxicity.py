@@ -28,10 +28,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
+from pyspark.sql.window import Window
 
+from branchwise.llm.store import stored
 from branchwise.llm.text import SPACE, slices
 
 MAX_TOXIC, MAX_CLEAN = 2000, 4000
+MAX_BYTES = 8_000_000
+WORDS_AT_ONCE = 20_000
+OFTENER = 10
 REACH = 5
 DECAY = 0.5
 LANDMARKS = 256
@@ -49,10 +54,23 @@ SUBSEQUENCES = 1 << 15
 OFFSETS = [(j, k, DECAY ** (k - 2)) for k in range(2, REACH + 1) for j in range(1, k)]
 
 
-def folded(data: np.ndarray) -> np.ndarray:
-    """The symbols of a text between two spaces."""
-    symbols = SYMBOL[data]
-    return np.concatenate([[0], symbols[symbols != VANISHES], [0]]).astype(np.uint16)
+def folded(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of texts, with a space before the first and after each, and each one's text.
+
+    A space between two letters that stand alone vanishes too, so a word with spaces between its
+    letters is that word.
+    """
+    owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets) + 1)
+    symbols = np.insert(SYMBOL[data], offsets[1:], 0)
+    ends = np.zeros(len(symbols), dtype=bool)
+    ends[offsets[1:] + np.arange(len(offsets) - 1)] = True
+    kept = symbols != VANISHES
+    symbols, owner, ends = symbols[kept], owner[kept], ends[kept]
+    space = np.concatenate([[True], symbols == 0, [True]])
+    alone = ~space[1:-1] & space[:-2] & space[2:]
+    between = np.zeros(len(symbols), dtype=bool)
+    between[1:-1] = (symbols[1:-1] == 0) & alone[:-2] & alone[2:] & ~ends[1:-1]
+    return np.append(0, symbols[~between]).astype(np.uint16), np.append(0, owner[~between])
 
 
 def _size(length: np.ndarray) -> np.ndarray:
@@ -136,8 +154,10 @@ def machine(features: np.ndarray, signs: np.ndarray, cost: float = 10.0) -> np.n
 
 def _words(text: str) -> list[set[bytes]]:
     """The folded words of each sentence."""
-    parts = re.split(r"(?<=[.!?])\s+|\n", text)
-    return [set(bytes(folded(np.frombuffer(p.encode(), dtype=np.uint8)).astype(np.uint8)).split(b"\0")) - {b""} for p in parts]
+    parts = [p.encode() for p in re.split(r"(?<=[.!?])\s+|\n", text)]
+    symbols, owner = folded(np.frombuffer(b"".join(parts), dtype=np.uint8), np.cumsum([0, *map(len, parts)]))
+    cuts = np.searchsorted(owner, np.arange(len(parts) + 1))
+    return [set(symbols[a:b].astype(np.uint8).tobytes().split(b"\0")) - {b""} for a, b in zip(cuts[:-1], cuts[1:])]
 
 
 @dataclass
@@ -152,22 +172,19 @@ class Model:
     def score(self, texts: pa.Array) -> np.ndarray:
         out = []
         for _, data, offsets in slices(texts):
-            kept = np.concatenate([[0], np.cumsum(SYMBOL[data] != VANISHES)])
-            spaced = np.insert(SYMBOL[data], offsets[1:], 0)  # a space ends every text
-            symbols = np.concatenate([[0], spaced[spaced != VANISHES]]).astype(np.uint16)
-            ends = kept[offsets] + np.arange(len(offsets))
+            symbols, owner = folded(data, offsets)
             starts, scores = word_scores(symbols, self.weights)
             top = np.full(len(offsets) - 1, NO_WORD)
-            np.maximum.at(top, np.searchsorted(ends, starts, side="right") - 1, scores + self.bias)
+            np.maximum.at(top, owner[starts + 1], scores + self.bias)
             out.append(1 / (1 + np.exp(-np.clip(self.slope * (top - self.shift), -30, 30))))
         return np.concatenate(out) if out else np.zeros(0)
 
 
 def fit(texts: list[str], toxic: list[int]) -> Model | None:
     """A model from labelled documents; None unless both labels occur."""
-    bags = {1: [], 0: []}
+    bags, same = {1: [], 0: []}, {}
     for text, label in zip(texts, toxic):
-        bags[label].append(_words(text))
+        bags[label].append([{same.setdefault(w, w) for w in sentence} for sentence in _words(text)])
     if not bags[1] or not bags[0]:
         return None
     seen = {label: Counter(w for doc in bags[label] for w in set().union(*doc)) for label in bags}
@@ -178,21 +195,25 @@ def fit(texts: list[str], toxic: list[int]) -> Model | None:
         best = {max(s, key=lambda w: (apart[w], w)) for s in doc if s}
         # Words nearly as telling as the document's best; chance words of copied texts are not.
         witness.update(w for w in best if apart[w] >= 0.8 * max(map(apart.get, best)))
-    insults = [w for w, n in witness.most_common(2000) if not seen[0][w]]
+    del bags, same
+    # Clean texts may quote an insult; it only has to be far more frequent in toxic ones.
+    insults = [w for w, _ in witness.most_common(2000) if seen[1][w] >= OFTENER * seen[0][w] * clean_share]
     if not insults:
         return None
-    often = [w for w, _ in seen[0].most_common()]
+    known_insults = set(insults)
+    often = [w for w, _ in seen[0].most_common() if w not in known_insults]
     clean = often[:1500] + often[1500::max(1, len(often) // 1500)]
     landmarks = _dense(insults[:LANDMARKS // 2] + clean[::max(1, len(clean) * 2 // LANDMARKS)][:LANDMARKS // 2])
     values, turn = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
     good = values > 1e-4 * values[-1]
     whiten = turn[:, good] / np.sqrt(values[good])
-    every = np.concatenate([[0], np.frombuffer(b"\0".join(often), dtype=np.uint8), [0]]).astype(np.uint16)
+    lots = [np.frombuffer(b"\0" + b"\0".join(often[i:i + WORDS_AT_ONCE]) + b"\0", dtype=np.uint8).astype(np.uint16)
+            for i in range(0, len(often), WORDS_AT_ONCE)]
     for _ in range(8):
         features = kernel(insults + clean, landmarks) @ whiten
         w = machine(features, np.array([1.0] * len(insults) + [-1.0] * len(clean)))
         weights = (landmarks.T @ (whiten @ w[:-1])).astype(np.float32)
-        _, scores = word_scores(every, weights)
+        scores = np.concatenate([word_scores(lot, weights)[1] for lot in lots] or [np.zeros(0)])
         known = set(clean)
         worst = [often[i] for i in np.argsort(-scores)[:1500] if scores[i] + w[-1] > -0.7 and often[i] not in known]
         if not worst:
@@ -212,12 +233,19 @@ def fit(texts: list[str], toxic: list[int]) -> Model | None:
     return model
 
 
-def train(docs: DataFrame, labels: DataFrame, max_toxic: int = MAX_TOXIC, max_clean: int = MAX_CLEAN) -> Model | None:
-    """Fits on at most so many toxic and clean documents, chosen by a hash of their text."""
+def train(docs: DataFrame, labels: DataFrame, max_toxic: int = MAX_TOXIC, max_clean: int = MAX_CLEAN, max_bytes: int = MAX_BYTES) -> Model | None:
+    """Fits on a sample of labelled documents, chosen by a hash of their ids.
+
+    Of each label it takes at most so many documents, and no more than ``max_bytes`` of text.  Ids
+    are chosen first, and only the texts of the chosen ones leave their tasks.  Of rows that
+    share an id each counts.
+    """
     known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    labelled = docs.where("text is not null").select("doc_id", "text").join(known, "doc_id").select("text", "toxic")
-    pick = lambda label, n: labelled.where(F.col("toxic") == label).orderBy(F.xxhash64("text"), "text").limit(n).collect()
-    rows = pick(1, max_toxic) + pick(0, max_clean)
+    sized = docs.where("text is not null").select("doc_id", F.octet_length("text").alias("bytes"), F.xxhash64("doc_id").alias("draw")).join(known, "doc_id")
+    drawn = [stored(sized.where(F.col("toxic") == label).orderBy("draw", "doc_id", "bytes").limit(n)) for label, n in ((1, max_toxic), (0, max_clean))]
+    so_far = F.sum("bytes").over(Window.partitionBy("toxic").orderBy("draw", "doc_id", "bytes"))
+    chosen = drawn[0].union(drawn[1]).withColumn("so_far", so_far).where(F.col("so_far") <= max_bytes).select("doc_id", "toxic").distinct()
+    rows = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "text").select("text", "toxic").collect()
     return fit([r.text for r in rows], [r.toxic for r in rows])
 
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from branchwise.llm import toxicity
@@ -38,6 +41,36 @@ def test_held_out_accuracy_and_odd_texts(spark):
     assert all(s < 0.5 for s in (*scores[:3], *scores[6:])) and all(s >= 0.5 for s in scores[3:6])
 
 
+def test_quoted_insults_stay_toxic():
+    rows = made_up(600, 3)
+    texts, toxic = [r[1] for r in rows[:400]], [r[3] for r in rows[:400]]
+    # Made up: one clean text that quotes all of them.
+    model = toxicity.fit([*texts, "bano said gruffnik, zwoddle, gruffniks and pexhead."], [*toxic, 0])
+    scores = model.score(pa.array([r[1] for r in rows[400:]] + ["you g r u f f n i k"]))
+    assert all(s >= 0.5 for s, r in zip(scores, rows[400:]) if r[3]) and scores[-1] >= 0.5
+    assert sum(s >= 0.5 for s, r in zip(scores, rows[400:]) if not r[3]) <= 3
+
+
+def test_kernel_equals_a_plain_one():
+    def plain(word):
+        """Weights of all three-symbol subsequences within the reach, halved for each symbol between."""
+        s, out = [0, *word, 0], {}
+        for i, j, k in itertools.combinations(range(len(s)), 3):
+            if k - i <= toxicity.REACH:
+                code = (s[i] << 10) | (s[j] << 5) | s[k]
+                out[code] = out.get(code, 0) + toxicity.DECAY ** (k - i - 2)
+        return out
+
+    words = [bytes(ord(c) - 96 for c in w) for w in ("gruffnik", "gruffxnik", "banana", "a", "ab")]
+    size = lambda w: float(toxicity._size(np.array(len(w) + 2.0)))
+    marks = np.zeros((len(words), toxicity.SUBSEQUENCES), dtype=np.float32)
+    for row, w in zip(marks, words):
+        for code, weight in plain(w).items():
+            row[code] = weight / size(w)
+    want = [[sum(x * plain(b).get(c, 0) for c, x in plain(a).items()) / size(a) / size(b) for b in words] for a in words]
+    assert np.allclose(toxicity.kernel(words, marks), want, atol=1e-5)
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = spark.createDataFrame([(1, "text", "")], DOCS)
     labels = spark.createDataFrame([], "doc_id bigint, toxic int")
