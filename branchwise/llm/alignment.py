@@ -104,7 +104,7 @@ def described(a: np.ndarray, b: np.ndarray, in_a: np.ndarray, in_b: np.ndarray)
     mark = np.full(len(group), 2)
     mark[:-1] = np.where(group[1:] != group[:-1], 2, second[1:] != second[:-1])
     ids = np.concatenate([a, b])[order]
-    spelled = _spelled(1 << int(ids.max()).bit_length())
+    spelled = _spelled(1 << max(16, int(ids.max()).bit_length()))
     return "".join(map(spelled.__getitem__, (ids * 3 + mark).tolist()))[:-1]
 
 
