@@ -17,9 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from branchwise.llm.stretches import no_collector
+
 END_ID = 2
 MAX_LENGTH = 4096
-CACHED_WORDS = 250_000
+CACHED_WORDS = 60_000
 ID_BYTES = 4
 
 
@@ -100,8 +102,9 @@ def token_ids(text: Column, tokenizer_file: str, end_id: int = END_ID) -> Column
         if tokenizer_file not in _open:
             _open[tokenizer_file] = WordIds(tokenizer_file)
         encode = _open[tokenizer_file].encode
-        return pa.array((encode(t.as_buffer().to_pybytes() if t.is_valid else b"") + end
-                         for t in texts.cast(pa.large_binary())), pa.binary())
+        with no_collector():
+            return pa.array([encode(t.as_buffer().to_pybytes() if t.is_valid else b"") + end
+                             for t in texts.cast(pa.large_binary())], pa.binary())
 
     return ids(text)
 
