@@ -213,6 +213,9 @@ def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     links = compared(_leader_pairs(every, 0).groupBy("a").agg(F.max_by("b", F.struct("met", "b")).alias("b")))
     roots = components(links).withColumnRenamed("node", "key")
     left = _open_buckets(buckets, roots)
+    # Each comparison shuffles the sets, so only those of texts still in question stay.
+    in_question = lambda: stored(sets.join(left.select("key").distinct(), "key", "left_semi"))
+    sets = in_question()
     found, seed = compared(_all_pairs(left)), 1
     left = left.where(F.col("size") > SMALL_BUCKET)
     while True:
@@ -223,6 +226,7 @@ def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
         links = links.union(found)
         roots = components(links).withColumnRenamed("node", "key")
         left = _open_buckets(left.select("key", "bucket"), roots)
+        sets = in_question()
         found, seed = found.limit(0), seed + LEADERS
     if left.isEmpty():
         return roots
