@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 WIDE = "decimal(38,6)"
 
 
-def pct(numerator: Column, denominator: Column) -> Column:
-    """``numerator / denominator`` as a percentage text such as ``'-20.00 %'``.
+def percent(numerator: Column, denominator: Column) -> Column:
+    """``numerator / denominator`` in percent, as ``decimal(38,2)``.
 
     Rounded half up to hundredths of a percent, exactly.  Spark's decimal division
     keeps only six decimals once operands are wide, and rounding that rounded value
@@ -32,7 +32,12 @@ def pct(numerator: Column, denominator: Column) -> Column:
     cents = F.floor(F.try_divide(halves + 1, F.lit(2)))
     signed = F.when((num < 0) != (den < 0), -cents).otherwise(cents)
     value = F.try_divide(signed.cast("decimal(38,0)"), F.lit(Decimal(100)))
-    return F.when(den != 0, F.concat(F.format_number(value, 2), F.lit(" %")))
+    return F.when(den != 0, value.cast("decimal(38,2)"))
+
+
+def pct(numerator: Column, denominator: Column) -> Column:
+    """``percent`` as a text such as ``'-20.00 %'``."""
+    return F.concat(F.format_number(percent(numerator, denominator), 2), F.lit(" %"))
 
 
 def display_number_sql(expr: str) -> str:

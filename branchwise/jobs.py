@@ -23,7 +23,7 @@ from branchwise.operators.joins import materialized
 from branchwise.operators.render import build_reports
 from branchwise.operators.render import report_sections as _report_sections
 from branchwise.operators.trends import trend_series as _trend_series
-from branchwise.plans import daily_run, loan_analysis, positions
+from branchwise.plans import daily_run, loan_analysis, overview, positions
 from branchwise.plans.catalog import BY_KEY, REPORTS, TRENDS
 from branchwise.sources import stores
 from branchwise.sources.intake import TransferStore
@@ -265,3 +265,13 @@ def interbranch_positions(spark: SparkSession, path: str | Tables, as_of: str |
 def movement_sources(spark: SparkSession, path: str | Tables, as_of: str | datetime | None = None) -> DataFrame:
     """The transfers behind every large account movement."""
     return positions.movement_sources(open_tables(spark, path))
+
+
+def customer_followups(spark: SparkSession, path: str | Tables, as_of: str | datetime | None = None) -> DataFrame:
+    """Customers each branch should contact today, with every reason."""
+    return overview.customer_followups(*run_context(spark, path, as_of))
+
+
+def branch_scorecard(spark: SparkSession, path: str | Tables, as_of: str | datetime | None = None) -> DataFrame:
+    """One row per branch with budget attainment, open risks and its rank within the region."""
+    return overview.branch_scorecard(*run_context(spark, path, as_of))

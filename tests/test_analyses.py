@@ -8,14 +8,15 @@ from decimal import Decimal
 import pytest
 
 from branchwise import jobs
-from branchwise.plans import loan_analysis, marts, positions
+from branchwise.plans import loan_analysis, marts, overview, positions
 from branchwise.plans.reference_sql import reference_sql
 from branchwise.sources.tables import Tables
 from tests.conftest import AS_OF, scale_dir
 from tests.frames import diff, duck, spark_bag, sql_bag
 from tests.rows import tables
 
-NAMES = ["loan_budget_refresh", "loan_trend_drivers", "interbranch_positions", "movement_sources"]
+NAMES = ["loan_budget_refresh", "loan_trend_drivers", "interbranch_positions", "movement_sources",
+         "customer_followups", "branch_scorecard"]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -79,6 +80,22 @@ def test_sources_of_a_movement(spark):
     assert all(isinstance(v, Decimal) for v in got["2"][:2])
 
 
+def test_followups_by_hand(spark):
+    rows = [loan("a", day, 10, customer=1, limit_exp=datetime(2026, 1, 4), acc_officer_branch="AAA") for day in (30, 31)]
+    source = tables(spark, loan_snapshots=rows, customer_live=[{"customer": 1, "name": "N", "mobile": "9"}],
+                    account_live=[{"account": "x", "ac_branch": "AAA", "customer": c, "amount": -1} for c in (1, 2)])
+    got = {r.customer: tuple(r)[2:] for r in overview.customer_followups(source, datetime(2026, 1, 1)).collect()}
+    assert got == {1: ("N", "9", 0, 1, 0, 0, 0, 1, datetime(2026, 1, 4)), 2: (None, None, 0, 0, 0, 0, 0, 1, None)}
+
+
+def test_ranks_by_hand(spark):
+    branches = [("A", "r", 50), ("B", "r", 80), ("C", "r", 80), ("D", None, 10), ("E", None, 20), ("F", "r", None)]
+    source = tables(spark, branch_directory=[{"mnemonic": b, "region": r} for b, r, _ in branches], budget_marts=[
+        {"mart": "DEPOSIT", "branch": b, "grp": "g", "actual": a, "budget": 60, "ashad_end_actual": 40} for b, _, a in branches])
+    got = {r.ac_branch: (r.deposit_pct, r.deposit_rank) for r in overview.branch_scorecard(source, AS_OF).collect()}
+    assert got == {"A": (50, 3), "B": (80, 1), "C": (80, 1), "D": (10, 2), "E": (20, 1), "F": (None, None)}
+
+
 def test_attempts_by_hand(spark, scratch_dir):
     """Stores hold made-up sections here: only their numbers matter."""
     from branchwise.sources import stores
