@@ -21,6 +21,7 @@ from branchwise.llm.store import stored
 
 SPAN = 2
 MIN_WORDS = 12
+WHITE_SPACE = " \t\n\x0b\f\r"
 SENTENCE = r"[^.!?\n]*[.!?\n]+\s*|[^.!?\n]+"
 
 
@@ -37,7 +38,7 @@ def _runs(docs: DataFrame) -> DataFrame:
 
     ``run`` is its hash, ``words`` the size of its first sentence and ``rest`` that of the others.
     """
-    trimmed = F.transform(_sentences(F.col("text")), lambda s: F.regexp_replace(s, r"\s+$", ""))
+    trimmed = F.transform(_sentences(F.col("text")), lambda s: F.rtrim(s, F.lit(WHITE_SPACE)))
     cut = docs.where("text is not null").select(*_identity(), trimmed.alias("sentences"))
     sizes = F.transform("sentences", lambda s: F.length(s) - F.length(F.replace(s, F.lit(" "))) + 1)
     hashed = cut.select("id", "key", F.transform("sentences", lambda s: F.xxhash64(s)).alias("hashes"), sizes.alias("sizes"))
@@ -49,8 +50,11 @@ def _runs(docs: DataFrame) -> DataFrame:
         "id", "key", "number", F.xxhash64(*[f"at.c{i}" for i in range(SPAN)]).alias("run"), F.col(f"at.c{SPAN}").alias("words"), rest.alias("rest"))
 
 
-def repeated_sentences(docs: DataFrame) -> DataFrame:
-    """``(id, key, removed)``: the numbers of the sentences to remove, for texts with any."""
+def repeated_sentences(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``(id, key, removed)``: the numbers of the sentences to remove, for texts with any.
+
+    Repeated passages of fewer than ``min_words`` words stay; 0 removes all of them.
+    """
     runs = _runs(docs)
     place = F.struct("id", "key", "number")
     firsts = runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last").select("run", "first")
@@ -60,13 +64,13 @@ def repeated_sentences(docs: DataFrame) -> DataFrame:
     found = each.groupBy("id", "key", "passage").agg(
         F.min("number").alias("start"), F.max("number").alias("end"), (F.sum("words") + F.max_by("rest", "number")).alias("size"))
     covered = F.explode(F.sequence(F.col("start"), F.col("end") + SPAN - 1))
-    return found.where(F.col("size") >= MIN_WORDS).select("id", "key", covered.alias("sentence")).groupBy("id", "key").agg(
+    return found.where(F.col("size") >= min_words).select("id", "key", covered.alias("sentence")).groupBy("id", "key").agg(
         F.collect_set("sentence").alias("removed"))
 
 
-def without_repeated_passages(docs: DataFrame) -> DataFrame:
+def without_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``(row, kept, sentences, removed)``: each row, the text that stays and two counts."""
-    gone = stored(repeated_sentences(docs))
+    gone = stored(repeated_sentences(docs, min_words))
     rows = docs.select(F.struct("*").alias("row"), *_identity()).join(gone, ["id", "key"], "left")
     cut = rows.select("row", "removed", _sentences(F.col("row.text")).alias("sentences"))
     kept = F.array_join(F.filter("sentences", lambda s, i: ~F.array_contains("removed", i)), "")

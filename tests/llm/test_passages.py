@@ -64,3 +64,11 @@ def test_passage_of_short_sentences(spark):
 
 def test_no_documents(spark):
     assert passages.without_repeated_passages(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_short_passages_and_long_white_space(spark):
+    """Made-up texts; a pattern that backtracks would take hours over the million spaces."""
+    docs = spark.createDataFrame([(1, "One. Two. Other end."), (2, "New start. One. Two."), (3, "a" + " " * 1_000_000 + "b. Next one.")], "doc_id bigint, text string")
+    kept = lambda n: {r.row.doc_id: r.kept for r in passages.without_repeated_passages(docs, n).collect()}
+    assert kept(12)[2] == "New start. One. Two." and kept(0)[2] == "New start. "
+    assert len(kept(0)[3]) == 1_000_013
