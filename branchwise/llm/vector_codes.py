@@ -38,8 +38,8 @@ ROUNDS = 4
 TREE_ROWS = 8192
 LEAF_POINTS = 32
 SHRINK = 0.75
-# Squared distances stay exact in double precision up to 2**53.
-LARGEST = 1 << 20
+# Whole numbers up to this one are exact in double precision.
+EXACT = 1 << 53
 
 
 @dataclass
@@ -224,7 +224,8 @@ def compressed(vectors: DataFrame, parts: int = PARTS, rounds: int = ROUNDS) ->
 
     ``vectors``: vec_id, embedding and label.  ``codes`` has a byte for each part, and ``error``
     is the squared distance between the vector and its entries, in steps.  The vectors' length
-    must be divisible by ``parts``, and components must stay below 1024 in size.
+    must be divisible by ``parts``.  Components too large for exact distances are an error; with 16
+    in a part they can reach 11,000.
     """
     sized = vectors.where(F.size("embedding") > 0).where(whole_numbers(F.col("embedding"), F.size("embedding")).isNotNull())
     length = sized.agg(F.min_by(F.size("embedding"), F.struct("vec_id", "embedding")).alias("n")).first().n or parts
@@ -232,7 +233,7 @@ def compressed(vectors: DataFrame, parts: int = PARTS, rounds: int = ROUNDS) ->
         raise ValueError(f"vectors of {length} components don't fall into {parts} equal parts")
     rows = vectors.select("vec_id", "label", whole_numbers(F.col("embedding"), length).alias("vector")).where("vector is not null")
     largest = rows.agg(F.max(F.array_max(F.transform("vector", F.abs)))).first()[0] or 0
-    if largest > LARGEST:
+    if 4 * (length // parts) * int(largest)**2 > EXACT:
         raise ValueError("components are too large for exact distances")
     # Ids first, so that only the rows of the first entries come to the driver.
     last = stored(rows.select("vec_id").orderBy("vec_id").limit(ENTRIES)).agg(F.max("vec_id")).first()[0]
