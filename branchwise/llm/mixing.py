@@ -1,15 +1,21 @@
 """Interleaving sources to target weights with Pfair scheduling.
 
-Each source's documents are lined up and measured in blocks of ``block_chars`` characters.
-A period of ``slots`` slots is shared out in proportion to the target weights.  Block ``i``
-of a source with ``a`` slots is released at ``(i - 1) * slots / a`` and due by ``i * slots / a``,
-and each slot takes the released block with the earliest deadline.  Up to any slot a source
-therefore has less than one block more or fewer than its weight asks for.  The period
-repeats until every source has run out; the others then keep their proportions.
-
-All documents stay, each once.  A document longer than a block uses up the following
-blocks of its source too.  A NULL source is a source of its own, an empty text takes its
-place without using up room, and repeated rows are placed one after another.
+Each source's documents are lined up and cut into blocks of ``block_chars`` characters, and
+each block into ``PARTS`` parts; a slot of the mix holds one part.  With a source's weight
+``w`` as its share of all slots, its part ``k`` is released at slot ``(k - 1) / w`` and due by
+``k / w``, and slots go to released parts by earliest deadline.
+
+A single walk over all slots would take longer the larger the corpus is, so there are two.
+The first walks over stretches of slots and decides how many parts of each source fall into
+each; the second orders every stretch, all of them in parallel.  Each keeps a source within
+one part of its target, so at any slot a source is off by less than two parts, which is less
+than a block.  This holds for any number of sources and any length of the run.
+
+The schedule lasts until the last source has run out; slots of sources that ended earlier
+stay empty, so the others keep their proportions.  All documents stay, each once.  A document
+longer than a part uses up the following parts of its source too.  A NULL source is a source
+of its own, an empty text takes its place without using up room, and repeated rows are placed
+one after another.
 """
 
 from __future__ import annotations
@@ -20,49 +26,64 @@ from pyspark.sql.window import Window
 
 from branchwise.llm.store import stored
 
-SLOTS = 1000
 BLOCK_CHARS = 100_000
-SHARDS = 256
+PARTS = 3
+SHARDS = 4096
 
-# One period: at each slot the source whose next block is released and has the earliest deadline.
-PERIOD_SQL = """
+# The parts that every source has had by the end of each stretch.  Parts due by then are in; of
+# those released before the end, the ones with the earliest deadlines fill up the stretch.
+STRETCHES_SQL = """
 aggregate(
-  sequence(0, {slots} - 1),
-  struct(transform(shares, s -> 0) AS done, cast(array() AS array<int>) AS turns),
+  sequence(1L, stretches),
+  struct(transform(weights, w -> 0L) AS done, cast(array() AS array<array<bigint>>) AS ends),
+  (state, p) -> transform(transform(transform(
+    array(transform(weights, (w, i) -> greatest(state.done[i], floor(w * p * width + 1e-6)))),
+    due -> struct(due, array_sort(filter(
+      transform(weights, (w, i) -> if(due[i] < ceil(w * p * width - 1e-6), struct((due[i] + 1) / w AS deadline, i AS i), null)),
+      x -> x is not null)) AS open)),
+    x -> struct(x.due, slice(x.open, 1, cast(p * width - aggregate(x.due, 0L, (a, b) -> a + b) AS int)).i AS early)),
+    x -> transform(array(transform(x.due, (d, i) -> if(array_contains(x.early, i), d + 1, d))),
+      next -> struct(next AS done, concat(state.ends, array(next)) AS ends))[0])[0]
+).ends
+"""
+
+# The order of one stretch: at each slot the source whose next part is released and due first.
+ORDER_SQL = """
+aggregate(
+  sequence(0L, width - 1),
+  struct(transform(shares, s -> 0L) AS done, cast(array() AS array<struct<at:int,turn:bigint>>) AS turns),
   (state, t) -> transform(array(array_min(filter(
-      transform(shares, (a, i) -> struct(
-        ceil((state.done[i] + 1) * {slots} / a) AS deadline, i AS turn,
-        (state.done[i] * {slots}) div a <= t AS released)),
-      x -> x.released)).turn),
-    turn -> struct(
-      transform(state.done, (d, i) -> if(i = turn, d + 1, d)) AS done,
-      concat(state.turns, array(turn)) AS turns))[0]
+      transform(shares, (a, i) -> if((state.done[i] * width) div a <= t, struct((state.done[i] + 1) / a AS deadline, i AS i), null)),
+      x -> x is not null)).i),
+    next -> struct(
+      transform(state.done, (d, i) -> if(i = next, d + 1, d)) AS done,
+      concat(state.turns, array(struct(next AS at, state.done[next] AS turn))) AS turns))[0]
 ).turns
 """
 
 
-def slot_shares(weights: DataFrame, slots: int = SLOTS) -> DataFrame:
-    """``(source, share)``: whole slots by largest remainder, at least one per source.
+def schedule(sources: DataFrame) -> DataFrame:
+    """``(source, part, slot)``: the slot of every part, both counted from 0.
 
-    ``weights``: source and weight, one row for each source; the number of sources is at
-    most ``slots``.
+    ``sources``: source, weight above 0 and number of parts, one row for each source.
     """
-    every = Window.partitionBy()
-    exact = F.col("weight") / F.sum("weight").over(every) * (slots - F.count(F.lit(1)).over(every))
-    ranked = weights.select("source", exact.alias("exact")).withColumn("whole", F.floor("exact"))
-    left = slots - F.count(F.lit(1)).over(every) - F.sum("whole").over(every)
-    by_rest = Window.orderBy(F.desc(F.col("exact") - F.col("whole")), "source")
-    return ranked.select("source", (1 + F.col("whole") + F.when(F.row_number().over(by_rest) <= left, 1).otherwise(0)).cast("int").alias("share"))
-
-
-def period(shares: DataFrame, slots: int = SLOTS) -> DataFrame:
-    """``(source, share, turn, slot)``: where each source's blocks stand within one period."""
-    listed = shares.groupBy().agg(F.sort_array(F.collect_list(F.struct("source", "share"))).alias("sources")).where("size(sources) > 0")
-    turns = listed.select("sources", F.expr("sources.share").alias("shares")).select(
-        "sources", F.posexplode(F.expr(PERIOD_SQL.format(slots=slots))).alias("slot", "at"))
-    own = Window.partitionBy("at").orderBy("slot")
-    return turns.select(F.expr("sources[at].source").alias("source"), F.expr("sources[at].share").alias("share"),
-                        (F.row_number().over(own) - 1).alias("turn"), "slot")
+    spark = sources.sparkSession
+    listed = sources.groupBy().agg(F.sort_array(F.collect_list(F.struct("source", "weight", "parts"))).alias("sources"),
+                                   F.sum("weight").alias("total"), F.max(F.col("parts") / F.col("weight")).alias("longest"))
+    sized = listed.where("size(sources) > 0").selectExpr(
+        "sources", "transform(sources, s -> s.weight / total) AS weights", "ceil(longest * total) AS slots",
+        "ceil(sqrt(ceil(longest * total))) AS width").withColumn("stretches", F.expr("ceil(slots / width)"))
+    ends = sized.select("sources", "width", F.expr(STRETCHES_SQL).alias("ends"))
+    stretches = stored(ends.selectExpr("sources", "width", "ends", "explode(sequence(0, size(ends) - 1)) AS stretch").selectExpr(
+        "stretch", "width", """filter(transform(sources, (s, i) -> struct(
+            s.source, s.parts, if(stretch = 0, 0L, ends[greatest(stretch - 1, 0)][i]) AS first, ends[stretch][i] AS end)),
+            s -> s.end > s.first) AS sources"""))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    turns = stretches.repartition(tasks, "stretch").selectExpr(
+        "stretch", "width", "sources", "transform(sources, s -> s.end - s.first) AS shares").select(
+        "stretch", "width", "sources", F.posexplode(F.expr(ORDER_SQL)).alias("at", "turn"))
+    return turns.selectExpr("sources[turn.at].source AS source", "sources[turn.at].parts AS parts",
+                            "sources[turn.at].first + turn.turn AS part", "stretch * width + at AS slot").where("part < parts").drop("parts")
 
 
 def source_weights(docs: DataFrame) -> DataFrame:
@@ -70,30 +91,31 @@ def source_weights(docs: DataFrame) -> DataFrame:
     return docs.groupBy("source").agg(F.sqrt(F.coalesce(F.sum(F.length("text")), F.lit(0)) + 1.0).alias("weight"))
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame, slots: int = SLOTS, block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """``docs`` as ``(row, source, block, slot)``: each row's block and its slot in the mix.
+def mix_sources(docs: DataFrame, weights: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """``docs`` as ``(row, source, order, block, slot)``: each row's block and its slot in the mix.
 
-    A source without a weight is an error of the caller: its rows have a NULL slot and
-    come last.  To place the rows of a large source in parallel they are numbered within
-    shards, and each shard starts where the shards before it end.
+    ``weights``: source and weight, one row for each source.  A source without a weight above 0
+    is an error of the caller: its rows have a NULL slot and come last.  To place the rows of a
+    large source in parallel they are numbered within shards, and each shard starts where the
+    shards before it end.
     """
+    part_chars = max(1, block_chars // PARTS)
     rows = docs.select(
         F.struct("*").alias("row"), "source", F.coalesce(F.length("text"), F.lit(0)).cast("bigint").alias("chars"),
         F.xxhash64("doc_id", "text").alias("order")).withColumn("shard", F.pmod("order", F.lit(SHARDS)))
     before = Window.partitionBy("source").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = stored(rows.groupBy("source", "shard").agg(F.sum("chars").alias("chars")).select(
-        F.col("source").alias("of"), F.col("shard").alias("part"), F.coalesce(F.sum("chars").over(before), F.lit(0)).alias("offset")))
-    places = stored(period(slot_shares(weights, slots), slots).select(
-        F.col("source").alias("from"), "share", "turn", "slot"))
+        F.col("source").alias("of"), F.col("shard").alias("number"), "chars", F.coalesce(F.sum("chars").over(before), F.lit(0)).alias("offset")))
+    sizes = shards.groupBy("of").agg(F.sum("chars").alias("chars"))
+    sources = sizes.join(weights.where("weight > 0"), sizes["of"].eqNullSafe(weights["source"])).select(
+        "source", F.col("weight").cast("double").alias("weight"), F.expr(f"chars div {part_chars} + 1").alias("parts"))
+    slots = stored(schedule(sources).select(F.col("source").alias("from"), F.col("part").alias("nth"), "slot"))
     earlier = Window.partitionBy("source", "shard").orderBy("order").rowsBetween(Window.unboundedPreceding, -1)
     lined = rows.withColumn("within", F.coalesce(F.sum("chars").over(earlier), F.lit(0)))
-    blocks = lined.join(shards, lined["source"].eqNullSafe(shards["of"]) & (lined["shard"] == shards["part"])).select(
-        "row", "source", "order", F.floor((F.col("offset") + F.col("within")) / block_chars).alias("block"))
-    sizes = places.select("from", "share").distinct().select(F.col("from").alias("owner"), F.col("share").alias("each"))
-    sized = blocks.join(sizes, blocks["source"].eqNullSafe(sizes["owner"]), "left")
-    turn = F.pmod("block", F.col("each"))
-    return sized.join(places, sized["source"].eqNullSafe(places["from"]) & (turn == places["turn"]), "left").select(
-        "row", "source", "order", "block", (F.floor(F.col("block") / F.col("each")) * slots + F.col("slot")).alias("slot"))
+    placed = lined.join(shards.drop("chars"), lined["source"].eqNullSafe(shards["of"]) & (lined["shard"] == shards["number"])).select(
+        "row", "source", "order", F.expr(f"(offset + within) div {part_chars}").alias("part"))
+    return placed.join(slots, placed["source"].eqNullSafe(slots["from"]) & (placed["part"] == slots["nth"]), "left").select(
+        "row", "source", "order", F.expr(f"part div {PARTS}").alias("block"), "slot")
 
 
 def in_mixed_order(docs: DataFrame, weights: DataFrame) -> DataFrame:

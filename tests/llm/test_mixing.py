@@ -11,18 +11,30 @@ from branchwise.llm import mixing
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint, slot string, row string"
 
 
-@pytest.mark.parametrize("weights", [{"a": 5.0, "b": 3.0, "c": 1.0, None: 1.0}, {"a": 1.0}, {f"s{i}": 1.0 + i * i for i in range(23)}])
-def test_deviation_is_less_than_one_block(spark, weights):
-    table = spark.createDataFrame(list(weights.items()), "source string, weight double")
-    shares = {r.source: r.share for r in mixing.slot_shares(table, 200).collect()}
-    assert sum(shares.values()) == 200 and min(shares.values()) >= 1
-    placed = mixing.period(mixing.slot_shares(table, 200), 200).orderBy("slot").collect()
-    assert [r.slot for r in placed] == list(range(200))
+WEIGHTS = {
+    "few": {"a": 5.0, "b": 3.0, "c": 1.0, None: 1.0},
+    "one": {"a": 1.0},
+    "half": {"hot": 500.0} | {f"s{i}": 1.0 for i in range(500)},
+    "uneven": {f"s{i}": 1.0 + i * i for i in range(23)},
+    "many": {f"s{i}": 1.0 + i % 7 for i in range(2000)},
+}
+
+
+@pytest.mark.parametrize("name", WEIGHTS)
+def test_every_source_stays_within_a_block_of_its_weight(spark, name):
+    weights = WEIGHTS[name]
+    total, slots = sum(weights.values()), 6000
+    parts = {s: int(w * slots / total) + 1 for s, w in weights.items()}
+    table = spark.createDataFrame([(s, w, parts[s]) for s, w in weights.items()], "source string, weight double, parts bigint")
+    placed = mixing.schedule(table).orderBy("slot").collect()
+    assert len({r.slot for r in placed}) == len(placed) == sum(parts.values())
     seen = Counter()
-    for t, r in enumerate(placed, 1):
-        assert r.turn == seen[r.source]
+    for r in placed:
+        assert r.part == seen[r.source]
         seen[r.source] += 1
-        assert all(abs(seen[s] - a * t / 200) < 1 for s, a in shares.items())
+        # A source is furthest ahead right after one of its slots and furthest behind right before.
+        share = weights[r.source] / total
+        assert seen[r.source] - share * (r.slot + 1) < mixing.PARTS and share * r.slot - (seen[r.source] - 1) < mixing.PARTS
 
 
 def test_all_documents_stay_in_target_proportions(spark):
@@ -31,7 +43,7 @@ def test_all_documents_stay_in_target_proportions(spark):
              (8, "y" * 5000, None, "b", 0, None, None)]
     docs = spark.createDataFrame(rows, DOCS)
     weights = spark.createDataFrame([("hot", 1.0), ("b", 1.0), (None, 2.0)], "source string, weight double")
-    mixed = mixing.mix_sources(docs, weights, 40, 500).select("source", "slot", "row.doc_id", "block").collect()
+    mixed = mixing.mix_sources(docs, weights, 1500).select("source", "slot", "row.doc_id", "block").collect()
     assert Counter(r.doc_id for r in mixed) == Counter(r[0] for r in rows)
     early = Counter(r.source for r in mixed if r.slot < 80)
     assert abs(early[None] - 200) <= 30 and abs(early["hot"] - 100) <= 20
