@@ -12,8 +12,12 @@ texts that hold it, and ``MIN_SHARE`` of all that do, have text of their own: li
 template make up at least ``OWN_TEXT`` of their characters.  What stands next to a line does
 not matter.
 
-A NULL text stays NULL, and blank lines always stay.  A line of one word is a template like
-any other, so menu entries and buttons go too.
+Recurring is not enough for every line, as source code and lists recur too.  A notice goes
+wherever it stands: a line that starts with a capital (or in a script without any) and is
+mostly words, three or more.  A shorter line of words alone, such as a menu entry, goes with
+its run of recurring lines, if that run holds a notice or stands at the edge of the text.  Any
+other line (code, marks, numbers) goes only between two lines that go.  Blank lines always
+stay and don't part the others.  A NULL text stays NULL.
 Everything is computed per text, so repeated rows are treated alike.
 """
 
@@ -21,6 +25,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from branchwise.llm.store import stored
 
@@ -30,6 +35,9 @@ MIN_TEXTS = 10
 MIN_SHARE = 0.3
 OWN_TEXT = 1 / 3
 MIN_CONSTANT = 0.8
+NOTICE, ENTRY, OTHER = 0, 1, 2
+WORD = r"^[\p{L}'’-]+[.,:!?]?$"
+CAPITAL = r"^[\p{Lu}\p{Lt}\p{Lo}]"
 
 
 def _masked(text: Column) -> Column:
@@ -37,17 +45,31 @@ def _masked(text: Column) -> Column:
 
 
 def _leaf(line: Column) -> Column:
-    """Tree path of a line, NULL when it is blank."""
+    """Tree path of a line."""
     tokens = F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1
-    return F.when(line != "", F.xxhash64(tokens, _masked(F.substring_index(line, " ", LEADING))))
+    return F.xxhash64(tokens, _masked(F.substring_index(line, " ", LEADING)))
+
+
+def _kind(line: Column) -> Column:
+    """How much a recurring line must prove to be boilerplate: NOTICE, ENTRY or OTHER."""
+    tokens = F.split(line, " ")
+    words = F.size(F.filter(tokens, lambda x: F.rlike(x, F.lit(WORD))))
+    notice = (words >= 3) & (2 * words >= F.size(tokens))
+    return F.when(~F.rlike(line, F.lit(CAPITAL)), OTHER).when(notice, NOTICE).when(words == F.size(tokens), ENTRY).otherwise(OTHER)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Each text's key and characters, and its lines: number, leaf and line."""
+    """Each text's key and characters, and its lines that aren't blank.
+
+    A line has its number, its place among these lines, the last such place, its leaf and the
+    line itself.
+    """
     texts = docs.where("text is not null").select(F.md5("text").alias("key"), F.split("text", "\n").alias("lines"))
     trimmed = texts.select("key", F.transform("lines", lambda x: F.trim(x, F.lit(BLANKS))).alias("lines"))
-    each = trimmed.select("key", F.length(F.array_join("lines", "")).alias("total"), F.posexplode("lines").alias("number", "line"))
-    return each.withColumn("leaf", _leaf(F.col("line"))).where("leaf is not null")
+    filled = trimmed.select("key", F.length(F.array_join("lines", "")).alias("total"), F.filter(
+        F.transform("lines", lambda x, i: F.struct(i.alias("number"), x.alias("line"))), lambda x: x.line != "").alias("lines"))
+    each = filled.select("key", "total", (F.size("lines") - 1).alias("last"), F.posexplode("lines").alias("place", "at"))
+    return each.select("key", "total", "last", "place", "at.number", "at.line").withColumn("leaf", _leaf(F.col("line")))
 
 
 def frequent_leaves(docs: DataFrame) -> DataFrame:
@@ -68,13 +90,25 @@ def templates(lines: DataFrame) -> DataFrame:
         F.size(F.array_compact("fields")) >= MIN_CONSTANT * F.size("fields"))
 
 
+def _proven(hits: DataFrame) -> DataFrame:
+    """``hits`` (key, number, place, last, kind) without the lines that prove too little."""
+    in_text = Window.partitionBy("key").orderBy("place")
+    worded = F.when(F.col("kind") != OTHER, F.col("place"))
+    runs = hits.withColumn("run", worded - F.count(worded).over(in_text))
+    run = Window.partitionBy("key", "run")
+    edge = (F.min("place").over(run) == 0) | (F.max("place").over(run) == F.col("last"))
+    marked = runs.withColumn("goes", F.col("run").isNotNull() & (edge | (F.min("kind").over(run) == NOTICE)))
+    beside = lambda step: F.coalesce(F.lag(F.struct("place", "goes"), step).over(in_text) == F.struct(F.col("place") - step, F.lit(True)), F.lit(False))
+    return marked.withColumn("between", beside(1) & beside(-1)).where("goes or between")
+
+
 def boilerplate(docs: DataFrame) -> DataFrame:
     """``(key, dropped)``: for each text with boilerplate, the numbers of those lines."""
     leaves = stored(frequent_leaves(docs))
     lines = stored(_lines(docs).join(leaves, "leaf").select(
-        "key", "total", "number", "leaf", F.length("line").alias("chars"), _masked(F.col("line")).alias("masked")))
+        "key", "total", "number", "place", "last", "leaf", F.length("line").alias("chars"), _kind(F.col("line")).alias("kind"), _masked(F.col("line")).alias("masked")))
     fits = F.forall(F.zip_with(F.split("masked", " "), "fields", lambda a, b: b.isNull() | (a == b)), lambda x: x)
-    found = lines.join(stored(templates(lines)), "leaf").select("key", "total", F.struct("number", "leaf", "chars", fits.alias("fits")).alias("line"))
+    found = lines.join(stored(templates(lines)), "leaf").select("key", "total", F.struct("number", "place", "last", "leaf", "chars", "kind", fits.alias("fits")).alias("line"))
     texts = found.groupBy("key").agg(F.first("total").alias("total"), F.collect_set("line").alias("lines"))
     recurring = F.aggregate("lines", F.lit(0), lambda n, x: n + x.chars)
     texts = stored(texts.select("key", "lines", (F.col("total") - recurring >= OWN_TEXT * F.col("total")).cast("int").alias("own")))
@@ -82,7 +116,7 @@ def boilerplate(docs: DataFrame) -> DataFrame:
         F.sum("own").alias("own"), F.count(F.lit(1)).alias("texts"))
     common = held.where((F.col("own") >= MIN_TEXTS) & (F.col("own") >= MIN_SHARE * F.col("texts"))).select("leaf")
     hits = texts.select("key", F.inline("lines")).where("fits").join(common, "leaf")
-    return hits.groupBy("key").agg(F.collect_set("number").alias("dropped"))
+    return _proven(hits).groupBy("key").agg(F.collect_set("number").alias("dropped"))
 
 
 def without_boilerplate(docs: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from branchwise.llm import lines
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars int, leaf string, key string"
@@ -53,5 +55,58 @@ def test_short_lines_go_and_blank_ones_stay(spark):
     assert got == {i: f"\t\r\n{b}" for i, b in enumerate(body)}
 
 
+def test_source_code_keeps_its_lines(spark):
+    # Made-up functions under a licence line, alike but for their names and three lines.
+    code = """#include <stdio.h>
+
+int {0}(int n)
+{{
+    int total = 0;
+    char *{0}_names[] = {{"{0}_{1}_first", "{1}_{0}_second", "{0}_and_{1}"}};
+    {0}_prepare({0}_names, {1}_size, {0}_{1}_flags, {1}_{0}_limit);
+    for (int i = 0; i < n; i++) {{
+        if (i == {0}_{1}) {{
+            total += {1}_of_{0}(i);
+        }}
+        else
+        {{
+            total--;
+        }}
+    }}
+    return 0;
+}}"""
+    rows = [(i, "Licensed under the Apache License, Version 2.0.\n" + code.format(letters(i), letters(i * 31)), "en", "s", 1, "own", "own") for i in range(60)]
+    got = {r.doc_id: r.text for r in lines.drop_boilerplate(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {i: code.format(letters(i), letters(i * 31)) for i in range(60)}
+
+
+def proven(hits, last):
+    """The places that go, by plain loops; ``hits`` is the kind of line at each recurring place."""
+    gone = set()
+    for at in hits:
+        if hits[at] == lines.OTHER:
+            continue
+        low = high = at
+        while hits.get(low - 1, lines.OTHER) != lines.OTHER:
+            low -= 1
+        while hits.get(high + 1, lines.OTHER) != lines.OTHER:
+            high += 1
+        if low == 0 or high == last or lines.NOTICE in [hits[i] for i in range(low, high + 1)]:
+            gone.add(at)
+    return gone | {at for at in hits if at - 1 in gone and at + 1 in gone}
+
+
+def test_proof_equals_plain_loops(spark):
+    rng = random.Random(5)
+    texts = {}
+    for key in range(400):
+        size = rng.randrange(1, 14)
+        texts[key] = ({i: rng.choice([lines.NOTICE, lines.ENTRY, lines.ENTRY, lines.OTHER]) for i in range(size) if rng.random() < 0.7}, size - 1)
+    rows = [(key, at, at, last, kind) for key, (hits, last) in texts.items() for at, kind in hits.items()]
+    table = spark.createDataFrame(rows, "key int, number int, place int, last int, kind int")
+    got = {(r.key, r.place) for r in lines._proven(table).collect()}
+    assert got == {(key, at) for key, (hits, last) in texts.items() for at in proven(hits, last)}
+
+
 def test_no_documents(spark):
     assert lines.drop_boilerplate(spark.createDataFrame([], DOCS)).count() == 0
