@@ -13,18 +13,21 @@ clearing debits, ``days`` for the maturing deposits.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from branchwise.functions.clock import parse_as_of, resolve_as_of
+from branchwise.functions.clock import at, parse_as_of, resolve_as_of
 from branchwise.operators import burst, delivery, display
 from branchwise.operators.joins import materialized
 from branchwise.operators.render import build_reports
 from branchwise.operators.render import report_sections as _report_sections
 from branchwise.operators.trends import trend_series as _trend_series
 from branchwise.plans import daily_run, loan_analysis, overview, positions
+from branchwise.plans import loan_history as loan_terms
 from branchwise.plans.catalog import BY_KEY, REPORTS, TRENDS
+from branchwise.plans.settings import LARGE_BRANCHES, RunSettings
 from branchwise.sources import stores
 from branchwise.sources.intake import TransferStore
 from branchwise.sources.tables import Tables, open_tables
@@ -190,6 +193,14 @@ def branch_documents(spark: SparkSession, path: str | Tables, as_of: str | datet
     return daily_run.documents_from(daily_run.all_sections(tables, when), tables)
 
 
+def configured_daily_run(spark: SparkSession, path: str | Tables, as_of: str | datetime | None = None,
+                         settings: RunSettings = LARGE_BRANCHES) -> DataFrame:
+    """Branch documents under the user's own limits, texts and added reports, with the rows of the reports these touch."""
+    tables, when = run_context(spark, path, as_of)
+    sections = materialized(daily_run.all_sections(tables, when, settings))
+    return daily_run.with_row_counts(daily_run.documents_from(sections, tables, settings), sections, settings)
+
+
 def delivery_manifest(spark: SparkSession, path: str | Tables, as_of: str | datetime | None = None) -> DataFrame:
     """Every recipient row with whether its branch has a document, and its section count.
 
@@ -257,6 +268,18 @@ def loan_trend_drivers(spark: SparkSession, path: str | Tables, as_of: str | dat
     return loan_analysis.loan_trend_drivers(*run_context(spark, path, as_of))
 
 
+def loan_history(spark: SparkSession, path: str | Tables, as_of: str | datetime | None = None) -> DataFrame:
+    """What terms each loan had from when to when, written as a table.
+
+    The snapshots up to the day before yesterday are loaded first, and yesterday's extend the history.
+    """
+    tables, when = run_context(spark, path, as_of)
+    yesterday = at(datetime(when.year, when.month, when.day) - timedelta(days=1))
+    snapshots = tables["loan_snapshots"]
+    history = materialized(loan_terms.loan_history(snapshots.where(F.col("bank_date") < yesterday)))
+    return materialized(loan_terms.loan_history(snapshots.where(F.col("bank_date") >= yesterday), history))
+
+
 def interbranch_positions(spark: SparkSession, path: str | Tables, as_of: str | datetime | None = None) -> DataFrame:
     """What the account holders of each pair of branches paid each other per day."""
     return positions.interbranch_positions(open_tables(spark, path))

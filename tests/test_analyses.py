@@ -16,7 +16,7 @@ from tests.frames import diff, duck, spark_bag, sql_bag
 from tests.rows import tables
 
 NAMES = ["loan_budget_refresh", "loan_trend_drivers", "interbranch_positions", "movement_sources",
-         "customer_followups", "branch_scorecard"]
+         "customer_followups", "branch_scorecard", "loan_history"]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
