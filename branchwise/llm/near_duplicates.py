@@ -6,8 +6,8 @@ register keeps the shingle that arrives first.  Two texts agree in a register wi
 probability Jaccard similarity of their shingles.  Arrivals come in rounds, and a shingle
 stops as soon as its next arrival is later than all registers of its text.
 
-Equal texts are one node.  Nodes with an equal band of registers meet in a bucket, where
-each is paired with the bucket's leader only.  Pairs are verified on the texts: the Jaccard
+Equal texts are one node.  Nodes with an equal band of registers meet in a bucket, and
+each is first paired with the leader of its largest bucket.  Pairs are verified on the texts: the Jaccard
 similarity of their shingle sets must reach ``SIMILARITY``.  Verified pairs join classes.
 Buckets that still hold several classes are then compared in full if they are small; larger
 ones get new leaders, several at a time, until a round joins no more classes.  The pairs left
@@ -137,15 +137,14 @@ def _id() -> Column:
 
 
 def _leader_pairs(buckets: DataFrame, seed: int) -> DataFrame:
-    """``(a, b, met)``: nodes and the leaders of their buckets, where their classes differ.
+    """``(a, b)``: nodes and the leaders of their buckets, where their classes differ.
 
-    ``met`` counts the buckets in which the two meet.  A bucket's leader is its first node
-    in an order that depends on ``seed``, so each node adds one row for each of its buckets.
+    A bucket's leader is its first node in an order that depends on ``seed``, so each node
+    adds one row at most for each of its buckets.
     """
     order = F.struct(F.xxhash64(F.lit(seed), "key").alias("order"), "key", "root")
     leaders = buckets.groupBy("bucket").agg(F.min(order).alias("lead"))
-    return (buckets.join(leaders, "bucket").where("root <> lead.root")
-            .groupBy(F.col("key").alias("a"), F.col("lead.key").alias("b")).agg(F.count(F.lit(1)).alias("met")))
+    return buckets.join(leaders, "bucket").where("root <> lead.root").select(F.col("key").alias("a"), F.col("lead.key").alias("b"))
 
 
 def _open_buckets(buckets: DataFrame, roots: DataFrame) -> DataFrame:
@@ -198,7 +197,7 @@ def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     each = nodes.select("key", "id", F.posexplode("bands").alias("i", "value")).select(
         "key", "id", F.shiftleft(F.shiftright("value", 5), 5).bitwiseOR(F.col("i").cast("bigint")).alias("bucket"))
     shared = each.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    buckets = stored(each.join(shared, "bucket").select("key", "id", "bucket"))
+    buckets = stored(each.join(shared, "bucket").select("key", "id", "bucket", "n"))
     # One row of each text, found by doc_id too, so that the copies of a text are not gathered.
     sets = stored(docs.select(_key(), _id(), "text").join(buckets.select("key", "id").distinct(), ["key", "id"], "left_semi")
                   .select("key", shingle_set("text").alias("set")).dropDuplicates(["key"]))
@@ -208,9 +207,9 @@ def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
         both = pairs.select("a", "b").join(left, "a").join(right, "b")
         return stored(both.where(jaccard("set_a", "set_b") >= similarity).select("a", "b"))
 
-    # Most classes need one pair for each node, with the leader it meets most often.
-    every = buckets.select("key", "bucket", F.col("key").alias("root"))
-    links = compared(_leader_pairs(every, 0).groupBy("a").agg(F.max_by("b", F.struct("met", "b")).alias("b")))
+    # Most classes need one pair for each node, with the leader of its largest bucket.
+    largest = buckets.groupBy("key").agg(F.max(F.struct("n", "bucket")).alias("largest"))
+    links = compared(_leader_pairs(largest.select("key", "largest.bucket", F.col("key").alias("root")), 0))
     roots = components(links).withColumnRenamed("node", "key")
     left = _open_buckets(buckets, roots)
     # Each comparison shuffles the sets, so only those of texts still in question stay.
@@ -220,7 +219,7 @@ def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     left = left.where(F.col("size") > SMALL_BUCKET)
     while True:
         leaders = reduce(DataFrame.union, [_leader_pairs(left, seed + i) for i in range(LEADERS)])
-        found = stored(found.union(compared(leaders.select("a", "b").distinct())))
+        found = stored(found.union(compared(leaders.distinct())))
         if found.isEmpty():
             break
         links = links.union(found)
