@@ -15,6 +15,7 @@ load left is never read, and a load that is in the register already changes noth
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +27,7 @@ from branchwise.sources.schemas import SOURCE_SCHEMAS
 
 SCHEMA = SOURCE_SCHEMAS["fund_transfers"]
 ROW = [f.name for f in SCHEMA.fields]
+SHOWN = ["ftid", "tbranch", "channel", "bank_date", "damount_amt"]
 
 
 def _key() -> Column:
@@ -54,15 +56,21 @@ class TransferStore:
         if name in self.loads():
             return False
         folder = f"{self._folder}/load-{uuid.uuid4().hex}"
-        rows = materialized(transfers.groupBy(*ROW).agg(F.count(F.lit(1)).alias("deliveries")).withColumn("_key", _key()))
-        ids = rows.select("_key").distinct()
-        earlier = materialized(self.accepted().withColumn("_key", _key()).join(ids, "_key", "left_semi"))
-        aside = self.quarantine().select(_key()).join(ids, "_key", "left_semi").distinct()
+        arrived = transfers.select(*ROW, _key())
+        # Most ftids arrive once, so whole rows are grouped and compared only for the others.
+        ids = materialized(arrived.groupBy("_key").agg((F.count(F.lit(1)) > 1).alias("repeated")))
+        known = self._current().select("_key").union(self._rows("quarantine").select(_key())).join(ids, "_key", "left_semi")
+        again = materialized(ids.where("repeated").select("_key").union(known).distinct())
+        marked = materialized(arrived.join(again.withColumn("again", F.lit(True)), "_key", "left"))
+        once = marked.where("again is null").select(*ROW, F.lit(1).cast("bigint").alias("deliveries"))
+        rows = materialized(marked.where("again").groupBy("_key", *ROW).agg(F.count(F.lit(1)).alias("deliveries")))
+        earlier = materialized(self._current().join(again, "_key", "left_semi"))
+        aside = self._rows("quarantine").select(_key()).join(again, "_key", "left_semi").distinct()
         # Rows are compared by all columns, so a row delivered again stays one.
         several = rows.unionByName(earlier).groupBy("_key", *ROW).agg(F.lit(1).alias("one")).groupBy("_key").agg(
             F.count("one").alias("n")).where("n > 1").select("_key")
         conflicts = materialized(several.union(aside).distinct())
-        rows.join(conflicts, "_key", "left_anti").drop("_key").write.parquet(f"{folder}/accepted")
+        once.unionByName(rows.join(conflicts, "_key", "left_anti").drop("_key")).write.parquet(f"{folder}/accepted")
         rows.unionByName(earlier).join(conflicts, "_key", "left_semi").drop("_key").write.parquet(f"{folder}/quarantine")
         earlier.select("_key").join(conflicts, "_key", "left_semi").distinct().write.parquet(f"{folder}/withdrawn")
         self._spark.createDataFrame([(name, folder)], "name string, folder string").coalesce(1).write.mode("append").parquet(f"{self._folder}/loads")
@@ -78,10 +86,16 @@ class TransferStore:
         columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMA.fields)
         return self._stored(part, f"{columns}, deliveries bigint")
 
-    def accepted(self) -> DataFrame:
-        """Each accepted transfer once, with the number of its deliveries."""
-        rows = self._rows("accepted").withColumn("_key", _key()).join(self._stored("withdrawn", "_key string"), "_key", "left_anti")
-        return rows.groupBy(*ROW).agg(F.sum("deliveries").alias("deliveries"))
+    def _current(self) -> DataFrame:
+        """The accepted rows of all loads that were not withdrawn since."""
+        return self._rows("accepted").withColumn("_key", _key()).join(self._stored("withdrawn", "_key string"), "_key", "left_anti")
+
+    def accepted(self, columns: Sequence[str] = ROW) -> DataFrame:
+        """Each accepted transfer once, with the number of its deliveries.
+
+        ``columns`` have to include ftid, which tells accepted transfers apart.
+        """
+        return self._current().groupBy(*columns).agg(F.sum("deliveries").alias("deliveries"))
 
     def quarantine(self) -> DataFrame:
         """Each row whose ftid is in conflict, with the number of its deliveries."""
@@ -91,4 +105,4 @@ class TransferStore:
         """Every different row that arrived, how often, and whether it is accepted or in conflict."""
         status = lambda rows, name: rows.select(
             "ftid", branch_code("tbranch").alias("ac_branch"), "channel", "bank_date", "damount_amt", "deliveries", F.lit(name).alias("status"))
-        return status(self.accepted(), "accepted").union(status(self.quarantine(), "conflict"))
+        return status(self.accepted(SHOWN), "accepted").union(status(self.quarantine(), "conflict"))

@@ -9,6 +9,8 @@ import pytest
 
 from branchwise import jobs
 from branchwise.plans.reference_sql import reference_sql
+from branchwise.operators.joins import materialized
+from branchwise.sources import intake
 from branchwise.sources.intake import TransferStore
 from branchwise.sources.tables import Tables
 from tests.conftest import AS_OF, scale_dir
@@ -40,6 +42,24 @@ def test_conflicts_across_loads(spark, scratch_dir):
     assert ("2", 7, 3, "conflict") in seen(store) and len(seen(store)) == len(after)
 
 
+def test_only_repeated_ids_are_compared(spark, scratch_dir, monkeypatch):
+    grouped = []
+
+    def spy(df):
+        out = materialized(df)
+        if "deliveries" in df.columns:
+            grouped.append(out.count())
+        return out
+
+    monkeypatch.setattr(intake, "materialized", spy)
+    store = TransferStore(spark, f"{scratch_dir}/intake-{uuid.uuid4().hex}")
+    store.load("a", rows(spark, *((str(i), i) for i in range(50)), ("7", 7)))
+    store.load("b", rows(spark, *((str(i), i) for i in range(49, 90))))
+    # Rows of this load and earlier ones: "7" in the first, "49" in the second.
+    assert grouped == [1, 0, 1, 1]
+    assert len(seen(store)) == 90 and ("7", 7, 2, "accepted") in seen(store) and ("49", 49, 2, "accepted") in seen(store)
+
+
 def test_a_stopped_load_does_not_count(spark, scratch_dir):
     folder = f"{scratch_dir}/intake-{uuid.uuid4().hex}"
     store = TransferStore(spark, folder)
