@@ -9,9 +9,9 @@ stops as soon as its next arrival is later than all registers of its text.
 Equal texts are one node.  Nodes with an equal band of registers meet in a bucket, and
 each is first paired with the leader of its largest bucket.  Pairs are verified on the texts: the Jaccard
 similarity of their shingle sets must reach ``SIMILARITY``.  Verified pairs join classes.
-Buckets that still hold several classes are then compared in full if they are small; larger
-ones get new leaders, several at a time, until a round joins no more classes.  The pairs left
-in them are then found exactly: similar texts share one of their rarest shingles.
+Buckets that still hold several classes are then compared in full if they are small; in larger
+ones each node meets the leaders of some of its buckets, until a round joins few classes.  The
+pairs left in them are then found exactly: similar texts share one of their rarest shingles.
 
 A text of one to four words is one shingle.  A text without words is like no other text,
 not even an equal one.  Of repeated rows one stays.
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, IntegerType, LongType
 
 from branchwise.llm.components import components
-from branchwise.llm.store import stored
+from branchwise.llm.store import stored, with_mark
 from branchwise.llm.text import RangeHash, mixed, slices, windows, words
 
 SHINGLE_WORDS = 5
@@ -37,6 +37,7 @@ BANDS, ROWS = 24, 5
 REGISTERS = BANDS * ROWS
 SMALL_BUCKET = 8
 LEADERS = 4
+FEW_JOINED = 0.1
 SIZE_STEP = 1.05
 
 
@@ -137,14 +138,16 @@ def _id() -> Column:
 
 
 def _leader_pairs(buckets: DataFrame, seed: int) -> DataFrame:
-    """``(a, b)``: nodes and the leaders of their buckets, where their classes differ.
+    """``(a, b)``: nodes and the leader of one of their buckets, where their classes differ.
 
-    A bucket's leader is its first node in an order that depends on ``seed``, so each node
-    adds one row at most for each of its buckets.
+    A bucket's leader is its first node in an order that depends on ``seed``, and so does the
+    bucket that each node takes, so a node adds one row at most, however many buckets it is in.
     """
     order = F.struct(F.xxhash64(F.lit(seed), "key").alias("order"), "key", "root")
     leaders = buckets.groupBy("bucket").agg(F.min(order).alias("lead"))
-    return buckets.join(leaders, "bucket").where("root <> lead.root").select(F.col("key").alias("a"), F.col("lead.key").alias("b"))
+    chosen = buckets.groupBy("key", "root").agg(F.min(F.struct(F.xxhash64(F.lit(seed), "bucket").alias("order"), "bucket")).alias("one"))
+    return chosen.select("key", "root", "one.bucket").join(leaders, "bucket").where("root <> lead.root").select(
+        F.col("key").alias("a"), F.col("lead.key").alias("b"))
 
 
 def _open_buckets(buckets: DataFrame, roots: DataFrame) -> DataFrame:
@@ -199,7 +202,10 @@ def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     shared = each.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     buckets = stored(each.join(shared, "bucket").select("key", "id", "bucket", "n"))
     # One row of each text, found by doc_id too, so that the copies of a text are not gathered.
-    sets = stored(docs.select(_key(), _id(), "text").join(buckets.select("key", "id").distinct(), ["key", "id"], "left_semi")
+    wanted = stored(buckets.select("key", "id").distinct())
+    texts = with_mark(docs.select(_key(), _id(), "text"), F.col("key"), wanted.select("key"), "mark").where("mark is not null")
+    # Spark would do a semi join first, before the mark has thinned out the texts.
+    sets = stored(texts.join(wanted, ["key", "id"])
                   .select("key", shingle_set("text").alias("set")).dropDuplicates(["key"]))
 
     def compared(pairs: DataFrame) -> DataFrame:
@@ -215,18 +221,18 @@ def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     # Each comparison shuffles the sets, so only those of texts still in question stay.
     in_question = lambda: stored(sets.join(left.select("key").distinct(), "key", "left_semi"))
     sets = in_question()
-    found, seed = compared(_all_pairs(left)), 1
-    left = left.where(F.col("size") > SMALL_BUCKET)
+    small, left, seed = _all_pairs(left), left.where(F.col("size") > SMALL_BUCKET), 1
+    before = left.select("root").distinct().count()
     while True:
-        leaders = reduce(DataFrame.union, [_leader_pairs(left, seed + i) for i in range(LEADERS)])
-        found = stored(found.union(compared(leaders.distinct())))
-        if found.isEmpty():
-            break
-        links = links.union(found)
+        pairs = reduce(DataFrame.union, [_leader_pairs(left, seed + i) for i in range(LEADERS)])
+        links = links.union(compared((pairs.union(small) if seed == 1 else pairs).distinct()))
         roots = components(links).withColumnRenamed("node", "key")
         left = _open_buckets(left.select("key", "bucket"), roots)
         sets = in_question()
-        found, seed = found.limit(0), seed + LEADERS
+        after, seed = left.select("root").distinct().count(), seed + LEADERS
+        if not after or after > (1 - FEW_JOINED) * before:
+            break
+        before = after
     if left.isEmpty():
         return roots
     last = compared(_rare_pairs(sets.join(left.select("key", "root").distinct(), "key"), similarity))
@@ -261,6 +267,7 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     gone = several.where(~is_first).select(_id(), "key").distinct()
     repeated = several.where(is_first).groupBy(_id(), "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("id", "key")
     marks = stored(gone.withColumn("again", F.lit(False)).union(repeated.withColumn("again", F.lit(True))))
-    marked = docs.select(F.struct("*").alias("row"), _key(), _id()).join(marks, ["key", "id"], "left")
+    rows = with_mark(docs.select(F.struct("*").alias("row"), _key(), _id()), F.col("key"), marks.select("key"), "mark")
+    marked = rows.where("mark is not null").join(marks, ["key", "id"], "left")
     once = marked.where("again").dropDuplicates(["key", "id"])
-    return marked.where("again is null").unionByName(once).select("row.*")
+    return reduce(DataFrame.union, [x.select("row.*") for x in (rows.where("mark is null"), marked.where("again is null"), once)])

@@ -69,6 +69,12 @@ def test_pairs_in_a_large_bucket_of_other_classes(spark):
     assert got == {i: i - i % 2 if i < 20 else i for i in range(300)}
 
 
+def test_a_node_meets_one_leader_however_many_buckets_it_is_in(spark):
+    buckets = spark.range(40).selectExpr("binary(string(id)) as key", "binary(string(id)) as root", "explode(sequence(1L, 20L)) as bucket")
+    pairs = nd._leader_pairs(buckets, 1)
+    assert pairs.count() == 39 and pairs.select("b").distinct().count() == 1
+
+
 def test_registers_estimate_probability_jaccard():
     one, two = np.arange(1, 41, dtype=np.uint64), np.arange(11, 51, dtype=np.uint64)
     w1, w2 = np.where(one > 30, 5, 1), np.where(two > 30, 5, 1)
