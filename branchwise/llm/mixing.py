@@ -100,22 +100,26 @@ def mix_sources(docs: DataFrame, weights: DataFrame, block_chars: int = BLOCK_CH
     shards before it end.
     """
     part_chars = max(1, block_chars // PARTS)
+    # A source's name in a struct, where NULL equals NULL, so that the join and the window share one shuffle.
+    of = F.struct("source").alias("of")
     rows = docs.select(
-        F.struct("*").alias("row"), "source", F.coalesce(F.length("text"), F.lit(0)).cast("bigint").alias("chars"),
+        F.struct("*").alias("row"), of, F.coalesce(F.length("text"), F.lit(0)).cast("bigint").alias("chars"),
         F.xxhash64("doc_id", "text").alias("order")).withColumn("shard", F.pmod("order", F.lit(SHARDS)))
-    before = Window.partitionBy("source").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    shards = stored(rows.groupBy("source", "shard").agg(F.sum("chars").alias("chars")).select(
-        F.col("source").alias("of"), F.col("shard").alias("number"), "chars", F.coalesce(F.sum("chars").over(before), F.lit(0)).alias("offset")))
+    before = Window.partitionBy("of").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    shards = stored(rows.groupBy("of", "shard").agg(F.sum("chars").alias("chars")).select(
+        "of", "shard", "chars", F.coalesce(F.sum("chars").over(before), F.lit(0)).alias("offset")))
     sizes = shards.groupBy("of").agg(F.sum("chars").alias("chars"))
-    sources = sizes.join(weights.where("weight > 0"), sizes["of"].eqNullSafe(weights["source"])).select(
-        "source", F.col("weight").cast("double").alias("weight"), F.expr(f"chars div {part_chars} + 1").alias("parts"))
-    slots = stored(schedule(sources).select(F.col("source").alias("from"), F.col("part").alias("nth"), "slot"))
-    earlier = Window.partitionBy("source", "shard").orderBy("order").rowsBetween(Window.unboundedPreceding, -1)
-    lined = rows.withColumn("within", F.coalesce(F.sum("chars").over(earlier), F.lit(0)))
-    placed = lined.join(shards.drop("chars"), lined["source"].eqNullSafe(shards["of"]) & (lined["shard"] == shards["number"])).select(
-        "row", "source", "order", F.expr(f"(offset + within) div {part_chars}").alias("part"))
-    return placed.join(slots, placed["source"].eqNullSafe(slots["from"]) & (placed["part"] == slots["nth"]), "left").select(
-        "row", "source", "order", F.expr(f"part div {PARTS}").alias("block"), "slot")
+    sources = sizes.join(weights.where("weight > 0").select(of, F.col("weight").cast("double").alias("weight")), "of").select(
+        "of.source", "weight", F.expr(f"chars div {part_chars} + 1").alias("parts"))
+    slots = schedule(sources).select(of, "part", "slot")
+    # The slots of a shard's few parts go with the shard, so that no row is shuffled to look up its slot.
+    parts = shards.select("of", "shard", F.explode(F.expr(f"sequence(offset div {part_chars}, (offset + chars) div {part_chars})")).alias("part"))
+    found = parts.join(slots, ["of", "part"]).groupBy("of", "shard").agg(F.map_from_entries(F.collect_list(F.struct("part", "slot"))).alias("slots"))
+    starts = stored(shards.drop("chars").join(found, ["of", "shard"], "left"))
+    earlier = Window.partitionBy("of", "shard").orderBy("order").rowsBetween(Window.unboundedPreceding, -1)
+    placed = rows.join(starts, ["of", "shard"]).withColumn("within", F.sum("chars").over(earlier))
+    part = f"(offset + coalesce(within, 0)) div {part_chars}"
+    return placed.select("row", "of.source", "order", F.expr(f"{part} div {PARTS}").alias("block"), F.expr(f"slots[{part}]").alias("slot"))
 
 
 def in_mixed_order(docs: DataFrame, weights: DataFrame) -> DataFrame:

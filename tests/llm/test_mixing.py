@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 from collections import Counter
+from contextlib import redirect_stdout
 
 import pytest
 
@@ -54,3 +56,14 @@ def test_all_documents_stay_in_target_proportions(spark):
 def test_no_documents(spark):
     docs = spark.createDataFrame([], DOCS)
     assert mixing.in_mixed_order(docs, mixing.source_weights(docs)).count() == 0
+
+
+def test_texts_are_shuffled_once_to_be_placed(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    docs = spark.range(50).selectExpr("id as doc_id", "if(id % 3 = 0, null, 's' || id % 3) as source", "repeat('text ', int(id)) as text")
+    out = io.StringIO()
+    with redirect_stdout(out):
+        mixing.mix_sources(docs, mixing.source_weights(docs), 30).explain()
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # One exchange of the rows, and one of the table they are joined with.
+    assert out.getvalue().count("Exchange hashpartitioning") == 2
