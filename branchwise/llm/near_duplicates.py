@@ -11,7 +11,8 @@ each is first paired with the leader of its largest bucket.  Pairs are verified
 similarity of their shingle sets must reach ``SIMILARITY``.  Verified pairs join classes.
 Buckets that still hold several classes are then compared in full if they are small; in larger
 ones each node meets the leaders of some of its buckets, until a round joins few classes.  The
-pairs left in them are then found exactly: similar texts share one of their rarest shingles.
+pairs left in them are then found exactly: similar texts share one of their rarest shingles,
+and the parities of their sets differ in few bits.
 
 A text of one to four words is one shingle.  A text without words is like no other text,
 not even an equal one.  Of repeated rows one stays.
@@ -39,6 +40,7 @@ SMALL_BUCKET = 8
 LEADERS = 4
 FEW_JOINED = 0.1
 SIZE_STEP = 1.05
+PARITY_WORDS = 16
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -128,6 +130,20 @@ def members(sets: pa.Array) -> pa.Array:
     return pa.array([np.unique(np.frombuffer(x.as_buffer(), dtype="<i4")) for x in sets], pa.list_(pa.int32()))
 
 
+@F.arrow_udf(ArrayType(LongType()))
+def parities(sets: pa.Array) -> pa.Array:
+    """Bits that each hash of a shingle set flips, as ``PARITY_WORDS`` numbers.
+
+    Two sets differ in at least as many hashes as their bits differ, since common hashes flip both.
+    """
+    out = []
+    for x in sets:
+        bit = mixed(np.unique(np.frombuffer(x.as_buffer(), dtype="<u4")).astype(np.uint64)) % np.uint64(64 * PARITY_WORDS)
+        odd = np.bincount(bit.astype(np.int64), minlength=64 * PARITY_WORDS) % 2
+        out.append(np.packbits(odd.astype(bool)).view(np.int64))
+    return pa.array(out, pa.list_(pa.int64()))
+
+
 def _key() -> Column:
     return F.unhex(F.md5("text")).alias("key")
 
@@ -172,10 +188,12 @@ def _rare_pairs(nodes: DataFrame, similarity: float) -> DataFrame:
     classes first.  Texts of x and y shingles are similar if they share at least
     ``s / (1 + s) * (x + y)``, so the first one they share has at least as many from there on
     in both.  Texts meet by that shingle and by steps of size, so that each looks no further
-    down its ranking than the size of the other asks for.
+    down its ranking than the size of the other asks for.  Many texts made from one template
+    meet that way, so those whose parities differ in too many bits are no pair.
     """
     part = similarity / (1 + similarity)
     sized = nodes.select("key", "root", members("set").alias("items")).withColumn("size", F.size("items"))
+    bits = stored(nodes.select("key", parities("set").alias("bits")))
     items = stored(sized.select("key", "root", "size", F.explode("items").alias("item")))
     # A shingle within one class links no others; it only takes a place at the front.
     spread = items.select("item", "root").distinct().groupBy("item").agg(F.count(F.lit(1)).alias("classes")).where("classes > 1")
@@ -184,10 +202,12 @@ def _rare_pairs(nodes: DataFrame, similarity: float) -> DataFrame:
         "key", "root", "size", F.col("at.item").alias("item"), (F.col("size") - F.col("front") - F.col("i")).alias("rest"))
     step = lambda size: F.floor(F.log(size) / np.log(SIZE_STEP)).cast("int")
     smallest, largest = F.col("size") * similarity - 1e-6, F.col("rest") / part - F.col("size") + 1e-6
-    reach = stored(placed.where(largest >= smallest).select(
+    reach = stored(placed.where(largest >= smallest).join(bits, "key").select(
         "*", step(F.col("size")).alias("step"), F.explode(F.sequence(step(smallest), step(F.least(largest, F.col("size") / similarity + 1e-6)))).alias("other")))
     a, b = reach.alias("a"), reach.alias("b")
     enough = F.least("a.rest", "b.rest") >= part * (F.col("a.size") + F.col("b.size")) - 1e-6
+    differing = reduce(Column.__add__, [F.bit_count(F.col("a.bits")[i].bitwiseXOR(F.col("b.bits")[i])) for i in range(PARITY_WORDS)])
+    enough &= differing <= (1 - 2 * part) * (F.col("a.size") + F.col("b.size")) + 1e-6
     met = (F.col("a.item") == F.col("b.item")) & (F.col("a.step") == F.col("b.other")) & (F.col("a.other") == F.col("b.step"))
     return a.join(b, met & (F.col("a.key") < F.col("b.key")) & (F.col("a.root") != F.col("b.root")) & enough).select(
         F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct()

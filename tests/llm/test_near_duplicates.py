@@ -69,6 +69,24 @@ def test_pairs_in_a_large_bucket_of_other_classes(spark):
     assert got == {i: i - i % 2 if i < 20 else i for i in range(300)}
 
 
+def test_few_pairs_of_texts_made_from_one_template_are_compared(spark):
+    # Each text changes two words of the template, so most pairs have a similarity of 0.76 or less.
+    rng, template = random.Random(4), [f"t{i}" for i in range(150)]
+    texts = []
+    for i in range(200):
+        text = list(template)
+        for at in rng.sample(range(150), 2):
+            text[at] = f"x{i}at{at}"
+        texts.append(" ".join(text))
+    nodes = spark.createDataFrame([(t,) for t in texts], "text string").select(
+        nd._key(), nd._key().alias("root"), "text", nd.shingle_set("text").alias("set")).localCheckpoint()
+    text_of = {bytes(r.key): r.text for r in nodes.collect()}
+    met = {frozenset(map(bytes, (r.a, r.b))) for r in nd._rare_pairs(nodes.drop("text"), 0.8).collect()}
+    sets = {k: grams(t) for k, t in text_of.items()}
+    similar = {frozenset((a, b)) for a, b in combinations(sets, 2) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    assert similar and similar <= met and len(met) < 2 * len(similar)
+
+
 def test_a_node_meets_one_leader_however_many_buckets_it_is_in(spark):
     buckets = spark.range(40).selectExpr("binary(string(id)) as key", "binary(string(id)) as root", "explode(sequence(1L, 20L)) as bucket")
     pairs = nd._leader_pairs(buckets, 1)
