@@ -15,6 +15,9 @@ Windows are compared on the input and never cross documents.  A NULL text is emp
 without a doc_id come after all others, and rows with one doc_id don't remove each other's
 text.  Within a batch of documents repeated anchors are settled at once, so an anchor of very
 many documents is looked up once for each batch, not for each document.
+
+Anchors only narrow the search, so they are compared by a remainder that fits 32 bits within a
+bucket, and texts that have nothing to look up or to remove are not shuffled.
 """
 
 from __future__ import annotations
@@ -27,12 +30,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
-from branchwise.llm.store import stored
+from branchwise.llm.store import stored, with_mark
 from branchwise.llm.text import RangeHash, slices
 
 WINDOW = 50
 GRAM = 20
 DIGIT = 8
+PLACES = 1 << 16
 
 
 def anchored(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -70,6 +74,15 @@ def _in_several(anchor: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.nda
     return several, first
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Steps between the numbers, all first bytes first, which compresses well if they rise slowly."""
+    return np.diff(numbers, prepend=np.int64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(data: pa.Buffer) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(8, -1).T).view(np.int64).ravel())
+
+
 def _anchor_rows(buckets: int):
     """Packs the anchors of each batch by bucket; those known to be shared are marked."""
 
@@ -80,6 +93,7 @@ def _anchor_rows(buckets: int):
             if not found:
                 continue
             owner, anchor = (np.concatenate(x) for x in zip(*found))
+            anchor = anchor % (buckets << 32)
             several, first = _in_several(anchor, numbers[owner])
             for settled, chosen in ((True, several), (False, ~several | first)):
                 mine = np.flatnonzero(chosen)
@@ -90,45 +104,53 @@ def _anchor_rows(buckets: int):
                 yield pa.RecordBatch.from_pydict({
                     "bucket": pa.array([int(anchor[p[0]] % buckets) for p in parts], pa.int64()),
                     "settled": pa.array([settled] * len(parts), pa.bool_()),
-                    **{name: pa.array([x[p].tobytes() for p in parts], pa.binary())
-                       for name, x in (("anchors", anchor), ("numbers", numbers[owner]))}})
+                    "anchors": pa.array([(anchor[p] // buckets).astype("<u4").tobytes() for p in parts], pa.binary()),
+                    "numbers": pa.array([_packed(numbers[owner[p]]) for p in parts], pa.binary())})
 
     return pack
 
 
-def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shared(buckets: int):
     """``(number, anchor)`` for the anchors that several documents have."""
-    names = ("numbers", "anchors")
-    out = lambda columns: pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["number", "anchor"])
-    open_rows: list[tuple[np.ndarray, ...]] = []
-    for batch in batches:
-        settled = _column(batch, "settled")
-        rows = [tuple(np.frombuffer(batch.column(n)[i].as_buffer(), dtype=np.int64) for n in names) for i in range(len(batch))]
-        open_rows += [tuple(x.copy() for x in r) for r, s in zip(rows, settled) if not s]
-        if settled.any():
-            yield out([np.concatenate(x) for x in zip(*[r for r, s in zip(rows, settled) if s])])
-    if open_rows:
-        numbers, anchors = (np.concatenate(x) for x in zip(*open_rows))
-        several, _ = _in_several(anchors, numbers)
-        yield out([numbers[several], anchors[several]])
 
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out = lambda columns: pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["number", "anchor"])
+        open_rows: list[tuple[np.ndarray, np.ndarray]] = []
+        for batch in batches:
+            settled_rows = []
+            for bucket, settled, anchors, numbers in zip(*batch.columns):
+                anchor = np.frombuffer(anchors.as_buffer(), dtype="<u4").astype(np.int64) * buckets + bucket.as_py()
+                (settled_rows if settled.as_py() else open_rows).append((_unpacked(numbers.as_buffer()), anchor))
+            if settled_rows:
+                yield out([np.concatenate(x) for x in zip(*settled_rows)])
+        if open_rows:
+            numbers, anchors = (np.concatenate(x) for x in zip(*open_rows))
+            several, _ = _in_several(anchors, numbers)
+            yield out([numbers[several], anchors[several]])
+
+    return find
 
-_PIECE = ArrayType(StructType([StructField("anchor", LongType()), StructField("start", LongType()), StructField("piece", BinaryType())]))
+
+_PIECE = ArrayType(StructType([StructField("place", LongType()), StructField("start", LongType()), StructField("piece", BinaryType())]))
 
 
 @F.arrow_udf(_PIECE)
-def shared_pieces(texts: pa.Array, anchors: pa.Array) -> pa.Array:
-    """The stretches of each text whose windows have one of the given anchors."""
+def shared_pieces(texts: pa.Array, anchors: pa.Array, span: pa.Array) -> pa.Array:
+    """The stretches of each text whose windows have one of the given anchors, taken modulo ``span``.
+
+    Stretches with one anchor have one ``place``, a number below ``PLACES``.
+    """
     out = []
     for row, data, offsets in slices(texts):
         owner, first, count, anchor = anchored(data, offsets)
+        anchor = anchor % span[0].as_py()
         cuts = np.searchsorted(owner, np.arange(len(offsets)))
         for i in range(len(offsets) - 1):
             own = slice(cuts[i], cuts[i + 1])
             mine = np.flatnonzero(np.isin(anchor[own], anchors[row + i].values.to_numpy())) + cuts[i]
-            out.append([{"anchor": int(anchor[m]), "start": int(first[m] - offsets[i]),
+            out.append([{"place": int(anchor[m] % PLACES), "start": int(first[m] - offsets[i]),
                          "piece": data[first[m]:first[m] + count[m] + WINDOW - 1].tobytes()} for m in mine])
-    kind = pa.struct([("anchor", pa.int64()), ("start", pa.int64()), ("piece", pa.binary())])
+    kind = pa.struct([("place", pa.int64()), ("start", pa.int64()), ("piece", pa.binary())])
     return pa.array(out, pa.list_(kind))
 
 
@@ -215,13 +237,18 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     firsts = listed.groupBy("key", "check").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     copies = stored(listed.join(firsts, ["key", "check"]).where("id > first").select("id", "key", "size"))
 
-    packed = texts.select("number", "text").mapInArrow(_anchor_rows(4 * partitions), "bucket bigint, settled boolean, anchors binary, numbers binary")
-    shared = packed.repartition(partitions, "bucket").mapInArrow(_shared, "number bigint, anchor bigint")
+    buckets = 4 * partitions
+    packed = texts.select("number", "text").mapInArrow(_anchor_rows(buckets), "bucket bigint, settled boolean, anchors binary, numbers binary")
+    shared = packed.repartition(partitions, "bucket").mapInArrow(_shared(buckets), "number bigint, anchor bigint")
     anchors = shared.groupBy("number").agg(F.collect_set("anchor").alias("anchors"))
     searched = stored(listed.join(copies, ["id", "key"], "left_anti").join(anchors, "number").select("id", "key", "anchors"))
-    pieces = texts.select("id", "key", "text").join(searched, ["id", "key"]).select("id", "key", F.inline(shared_pieces("text", "anchors")))
-    removed = pieces.repartition(partitions, "anchor").mapInArrow(_removed, "id bigint, key bigint, start bigint, end bigint")
+    row_key = F.struct("id", "key")
+    looked_up = with_mark(texts.select("id", "key", "text"), row_key, searched.select(row_key.alias("key")), "mark").where("mark is not null")
+    pieces = looked_up.join(searched, ["id", "key"]).select("id", "key", F.inline(shared_pieces("text", "anchors", F.lit(buckets << 32))))
+    removed = pieces.repartition(partitions, "place").drop("place").mapInArrow(_removed, "id bigint, key bigint, start bigint, end bigint")
     every = removed.union(copies.select("id", "key", F.lit(0).cast("bigint"), "size"))
     ranges = stored(every.groupBy("id", "key").agg(F.collect_set(F.struct("start", "end")).alias("gone")))
-    rows = docs.select(F.struct("*").alias("row"), *identity).join(ranges, ["id", "key"], "left")
-    return rows.select("row", without("row.text", "gone").alias("out")).select("row", "out.*")
+    rows = with_mark(docs.select(F.struct("*").alias("row"), *identity), row_key, ranges.select(row_key.alias("key")), "mark")
+    whole = rows.where("mark is null").select("row", F.lit(None).cast(ranges.schema["gone"].dataType).alias("gone"))
+    cut = rows.where("mark is not null").join(ranges, ["id", "key"], "left").select("row", "gone")
+    return whole.union(cut).select("row", without("row.text", "gone").alias("out")).select("row", "out.*")

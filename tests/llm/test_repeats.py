@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
+
 from branchwise.llm import repeats
 
 DOCS = "doc_id bigint, text string, kept string, id string"
@@ -51,5 +53,15 @@ def test_equals_brute_force(spark):
     assert got == brute(rows)
 
 
+def test_anchors_are_sent_in_half_their_size():
+    rng = random.Random(2)
+    texts = ["".join(rng.choices("abcdefgh ", k=2000)) for _ in range(300)]
+    batch = pa.RecordBatch.from_pydict({"number": pa.array(range(7000, 7300), pa.int64()), "text": texts})
+    rows = pa.Table.from_batches(repeats._anchor_rows(8)(iter([batch])))
+    anchors = sum(len(repeats.anchored(data, offsets)[0]) for _, data, offsets in repeats.slices(batch.column("text")))
+    sent = b"".join(value for name in ("anchors", "numbers") for value in rows.column(name).to_pylist())
+    assert len(pa.compress(sent, "lz4", asbytes=True)) < 8 * anchors
+
+
 def test_no_documents(spark):
     assert repeats.without_repeats(spark.createDataFrame([], DOCS)).count() == 0
