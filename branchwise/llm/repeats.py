@@ -17,7 +17,7 @@ text.  Within a batch of documents repeated anchors are settled at once, so an a
 many documents is looked up once for each batch, not for each document.
 
 Anchors only narrow the search, so they are compared by a remainder that fits 32 bits within a
-bucket, and texts that have nothing to look up or to remove are not shuffled.
+bucket.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
-from branchwise.llm.store import stored, with_mark
+from branchwise.llm.store import stored
 from branchwise.llm.text import RangeHash, slices
 
 WINDOW = 50
@@ -242,13 +242,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     shared = packed.repartition(partitions, "bucket").mapInArrow(_shared(buckets), "number bigint, anchor bigint")
     anchors = shared.groupBy("number").agg(F.collect_set("anchor").alias("anchors"))
     searched = stored(listed.join(copies, ["id", "key"], "left_anti").join(anchors, "number").select("id", "key", "anchors"))
-    row_key = F.struct("id", "key")
-    looked_up = with_mark(texts.select("id", "key", "text"), row_key, searched.select(row_key.alias("key")), "mark").where("mark is not null")
-    pieces = looked_up.join(searched, ["id", "key"]).select("id", "key", F.inline(shared_pieces("text", "anchors", F.lit(buckets << 32))))
+    pieces = texts.select("id", "key", "text").join(searched, ["id", "key"]).select(
+        "id", "key", F.inline(shared_pieces("text", "anchors", F.lit(buckets << 32))))
     removed = pieces.repartition(partitions, "place").drop("place").mapInArrow(_removed, "id bigint, key bigint, start bigint, end bigint")
     every = removed.union(copies.select("id", "key", F.lit(0).cast("bigint"), "size"))
     ranges = stored(every.groupBy("id", "key").agg(F.collect_set(F.struct("start", "end")).alias("gone")))
-    rows = with_mark(docs.select(F.struct("*").alias("row"), *identity), row_key, ranges.select(row_key.alias("key")), "mark")
-    whole = rows.where("mark is null").select("row", F.lit(None).cast(ranges.schema["gone"].dataType).alias("gone"))
-    cut = rows.where("mark is not null").join(ranges, ["id", "key"], "left").select("row", "gone")
-    return whole.union(cut).select("row", without("row.text", "gone").alias("out")).select("row", "out.*")
+    rows = docs.select(F.struct("*").alias("row"), *identity).join(ranges, ["id", "key"], "left")
+    return rows.select("row", without("row.text", "gone").alias("out")).select("row", "out.*")
