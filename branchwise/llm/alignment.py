@@ -18,9 +18,9 @@ A repeated row counts as a document of its own.
 from __future__ import annotations
 
 import hashlib
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, compress, islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,14 +32,19 @@ from pyspark.sql.window import Window
 
 from branchwise.llm.byte_tokens import ByteTokenizer
 from branchwise.llm.store import stored
-from branchwise.llm.stretches import Remembered, no_collector, stretches
+from branchwise.llm.stretches import no_collector, stretches
 
-BLOCK_DOCUMENTS = 1 << 16
+DOCUMENT_BITS = 16
+BLOCK_DOCUMENTS = 1 << DOCUMENT_BITS
 BLOCK_POSTINGS = 2_000_000
 BITMAP_BYTES = BLOCK_DOCUMENTS // 8
 LINKS_AT_ONCE = 1 << 20
+CHARACTERS_AT_ONCE = 1 << 20
+JOINED = 1000
+KEPT = 400_000
 BATCH_ROWS = 50_000
 SECOND_BITS = 32
+ID_BITS = 23
 
 
 class PieceTokenizer:
@@ -55,34 +60,103 @@ class PieceTokenizer:
         # A piece with a space behind another character would join stretches.
         if any("▁" in p.lstrip("▁") for _, p in pieces):
             raise ValueError("the model has pieces that go on after a space")
-        lone = [model.piece_to_id("▁")]
-        self.after_space = Remembered(lambda texts: [array("I", ids or lone).tobytes() for ids in model.encode(texts, num_threads=1)])
+        self._encode, self._lone = model.encode, [model.piece_to_id("▁")]
+
+    def ids_after_space(self, text: str) -> list[int]:
+        return self._encode(text) or self._lone
 
 
 class Aligner:
-    """Both tokenizers, opened once in each Python process."""
+    """Both tokenizers, opened once in each Python process, and how they cut recent stretches.
+
+    Tokens of both end where a stretch ends, so the groups and links of a text are those of its
+    stretches.  Each stretch known has a number, its place in the lists below.
+    """
 
     def __init__(self, first: str, second: str):
         self.first, self.second = ByteTokenizer(first), PieceTokenizer(second)
-
-    def tokens(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of both tokenizers for a space and the text; none unless both give it back."""
-        ids = [], []
-        for some in stretches(text) if text else ():
-            for tokenizer, out in zip((self.first, self.second), ids):
-                out += tokenizer.after_space(some)
-        a, b = (np.frombuffer(b"".join(x), "<u4").astype(np.int64) for x in ids)
-        whole = b" " + (text or "").encode()
-        for tokenizer, found in ((self.first, a), (self.second, b)):
-            if b"".join(map(tokenizer.tokens.__getitem__, found.tolist())) != whole:
-                return a[:0], b[:0]
-        return a, b
-
-    def groups(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The group of every token."""
+        if max(len(self.first.tokens), len(self.second.tokens)) > 1 << ID_BITS:
+            raise ValueError(f"a vocabulary has more than {1 << ID_BITS} tokens")
+        self._numbers: dict[str, int] = {}
+        self.shown: list[bytes] = []
+        # Tokens of either tokenizer, groups and links: all 0 for a stretch that isn't given back.
+        self.sizes = np.zeros((0, 4), dtype=np.int64)
+        # The linked pairs of all stretches, one after another, and where those of each end.
+        self.pairs, self.times, self.ends = (np.zeros(0, dtype=np.int64) for _ in range(3))
+        self._used = np.zeros(0, dtype=np.int64)
+
+    def numbered(self, some: list[str]) -> np.ndarray:
+        """The number of each stretch, which holds until the next call."""
+        if len(self.shown) > KEPT or len(self.pairs) > 8 * KEPT:
+            self._forget()
+        if unseen := list(set(some).difference(self._numbers)):
+            self._learn(unseen)
+        numbers = np.fromiter(map(self._numbers.__getitem__, some), np.int64, len(some))
+        self._used += np.bincount(numbers, minlength=len(self._used))
+        return numbers
+
+    def _forget(self) -> None:
+        """Keeps the stretches that were used most, at most half of them."""
+        keep = self._used > np.median(self._used)
+        count = np.diff(self.ends, prepend=0)
+        of_kept = np.repeat(keep, count)
+        self.pairs, self.times, self.ends = self.pairs[of_kept], self.times[of_kept], np.cumsum(count[keep])
+        self.sizes, self._used = self.sizes[keep], np.zeros(keep.sum(), dtype=np.int64)
+        self.shown = list(compress(self.shown, keep.tolist()))
+        self._numbers = {s: i for i, s in enumerate(compress(self._numbers, keep.tolist()))}
+
+    def _learn(self, some: list[str]) -> None:
+        # White space at the end of a stretch could go together with the next one.
+        closed = [s for s in some if s and not s[-1].isspace()]
+        lots = [closed[i:i + JOINED] for i in range(0, len(closed), JOINED)] + [[s] for s in set(some).difference(closed)]
+        found = [x for lot in lots for x in self._encoded(lot)]
+        fine = [s for lot, _, _ in found for s in lot]
+        a, b = (np.fromiter(chain.from_iterable(x[i] for x in found), np.int64) for i in (1, 2))
         end_a, end_b = np.cumsum(self.first.lengths[a]), np.cumsum(self.second.lengths[b])
+        ends = np.cumsum(np.fromiter((len(s.encode()) + 1 for s in fine), np.int64, len(fine)))
         common = end_a[end_b[np.minimum(np.searchsorted(end_b, end_a), len(end_b) - 1)] == end_a] if len(a) else end_a
-        return np.searchsorted(common, end_a), np.searchsorted(common, end_b)
+        in_a, in_b = np.searchsorted(common, end_a), np.searchsorted(common, end_b)
+        pairs, times = map(np.concatenate, zip((ends[:0], ends[:0]), *links(a, b, in_a, in_b)))
+        different = [np.bincount(_counted(group, x)[0]) for group, x in ((in_a, a), (in_b, b))]
+
+        # How much there is up to the end of each stretch.
+        groups = np.searchsorted(common, ends) + 1
+        n_pairs = np.cumsum(different[0] * different[1])[groups - 1]
+        upto = np.column_stack([np.searchsorted(end_a, ends) + 1, np.searchsorted(end_b, ends) + 1, groups, np.cumsum(times)[n_pairs - 1]])
+        sizes = np.diff(upto, axis=0, prepend=0)
+        texts = iter(described(a, b, in_a, in_b).encode().split(b";") if len(a) else ())
+        lost = list(set(some).difference(fine))
+        self._numbers.update(zip(fine + lost, range(len(self.shown), len(self.shown) + len(some))))
+        self.shown += [b";".join(islice(texts, n)) for n in sizes[:, 2].tolist()] + [b""] * len(lost)
+        self.sizes = np.concatenate([self.sizes, sizes, np.zeros((len(lost), 4), dtype=np.int64)])
+        self.ends = np.concatenate([self.ends, len(self.pairs) + n_pairs, np.full(len(lost), len(self.pairs) + len(pairs))])
+        self.pairs, self.times = np.append(self.pairs, packed(pairs)), np.append(self.times, times)
+        self._used = np.append(self._used, np.zeros(len(some), dtype=np.int64))
+
+    def _encoded(self, some: list[str]) -> Iterator[tuple[list[str], list[int], list[int]]]:
+        """Stretches and their ids, some at a time, without stretches that aren't given back."""
+        text = " ".join(some)
+        ids = [t.ids_after_space(text) for t in (self.first, self.second)]
+        if all(b"".join(map(t.tokens.__getitem__, x)) == b" " + text.encode() for t, x in zip((self.first, self.second), ids)):
+            yield some, *ids
+        elif len(some) > 1:
+            yield from self._encoded(some[:len(some) // 2])
+            yield from self._encoded(some[len(some) // 2:])
+
+    def described(self, text: str) -> str:
+        """The groups of a text in order; none unless both tokenizers give it back."""
+        out = []
+        for some in stretches(text) if text else ():
+            out += map(self.shown.__getitem__, self.numbered(some).tolist())
+        return b";".join(out).decode() if all(out) else ""
+
+    def links_of(self, document: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``(keys, times)``: the links of some documents' stretches, keyed by pair and document."""
+        key, again = np.unique(document << 32 | numbers, return_counts=True)
+        document, numbers = key >> 32, key & ((1 << 32) - 1)
+        count = np.diff(self.ends, prepend=0)[numbers]
+        at = np.arange(count.sum()) + np.repeat(self.ends[numbers] - np.cumsum(count), count)
+        return self.pairs[at] | np.repeat(document, count), self.times[at] * np.repeat(again, count)
 
 
 @lru_cache(maxsize=1)
@@ -141,6 +215,17 @@ def summed(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return keys[first], np.add.reduceat(times, first) if len(first) else times
 
 
+def packed(pair: np.ndarray) -> np.ndarray:
+    """Pairs as numbers in the same order whose last ``DOCUMENT_BITS`` are free for a document."""
+    return (pair >> SECOND_BITS << ID_BITS | pair & ((1 << ID_BITS) - 1)) << DOCUMENT_BITS
+
+
+def unpacked(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pair and the document of each key."""
+    pair = key >> DOCUMENT_BITS
+    return pair >> ID_BITS << SECOND_BITS | pair & ((1 << ID_BITS) - 1), key & ((1 << DOCUMENT_BITS) - 1)
+
+
 def bitmaps(pair: np.ndarray, document: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
     """Each pair and the compressed bitmap of its documents; both inputs are in order."""
     first = np.flatnonzero(np.append(True, pair[1:] != pair[:-1])[:len(pair)])
@@ -175,39 +260,61 @@ ROWS = pa.schema([("block", pa.string()), ("doc", pa.int32()), ("doc_id", pa.int
 class Block:
     """Up to ``BLOCK_DOCUMENTS`` documents of one task and their links."""
 
-    def __init__(self, name: str):
-        self.name, self.documents, self.pairs, self.size = name, [], [], 0
-
-    def add(self, aligner: Aligner, doc_id: int | None, text: str | None) -> None:
-        a, b = aligner.tokens(text)
-        in_a, in_b = aligner.groups(a, b)
-        n_links = 0
-        for pairs, times in links(a, b, in_a, in_b):
-            pairs, times = summed(pairs, times)
-            self.pairs.append((pairs, np.full(len(pairs), len(self.documents), dtype=np.uint16), times))
-            self.size += len(pairs)
-            n_links += int(times.sum())
-        digest = hashlib.sha256(described(a, b, in_a, in_b).encode()).hexdigest() if len(a) else ""
-        self.documents.append((doc_id, len(a), len(b), int(in_a[-1]) + 1 if len(a) else 0, n_links, digest))
+    def __init__(self, name: str, aligner: Aligner):
+        self.name, self.aligner = name, aligner
+        self.ids, self.digests, self.sizes, self.links, self.size = [], [], [], [], 0
+        self.waiting, self.n_waiting = [], 0
+
+    def add(self, doc_id: int | None, text: str | None) -> None:
+        self.ids.append(doc_id)
+        self.digests.append(None)
+        for some in stretches(text) if text else ():
+            self.waiting.append((len(self.ids) - 1, some))
+            self.n_waiting += sum(map(len, some), len(some))
+            if self.n_waiting >= CHARACTERS_AT_ONCE:
+                self._align()
+
+    def _align(self) -> None:
+        """Aligns what waits: many stretches at once take little longer than a few."""
+        if not self.waiting:
+            return
+        place, some = zip(*self.waiting)
+        self.waiting, self.n_waiting = [], 0
+        place, count = np.array(place), np.array(list(map(len, some)))
+        numbers = self.aligner.numbered(list(chain.from_iterable(some)))
+        starts = np.cumsum(count) - count
+        for i, start, n in zip(place.tolist(), starts.tolist(), count.tolist()):
+            shown = b";".join(map(self.aligner.shown.__getitem__, numbers[start:start + n].tolist()))
+            if self.digests[i]:
+                self.digests[i].update(b";" + shown)
+            else:
+                self.digests[i] = hashlib.sha256(shown)
+        sizes = self.aligner.sizes[numbers]
+        self.sizes.append((place, np.add.reduceat(sizes, starts), np.minimum.reduceat(sizes[:, 0], starts) > 0))
+        self.links.append(summed(*self.aligner.links_of(np.repeat(place, count), numbers)))
+        self.size += len(self.links[-1][0])
 
     def full(self) -> bool:
-        return len(self.documents) == BLOCK_DOCUMENTS or self.size >= BLOCK_POSTINGS
+        return len(self.ids) == BLOCK_DOCUMENTS or self.size >= BLOCK_POSTINGS
 
     def rows(self) -> Iterator[pa.RecordBatch]:
         """The documents, then the bitmaps of their pairs: all documents of a pair, which link it
         once at least, and for each binary digit of the further links the documents that have it."""
-        n = len(self.documents)
-        columns = dict(zip(["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"], map(list, zip(*self.documents))))
-        yield _batch(n, block=[self.name] * n, doc=list(range(n)), **columns)
-        if not self.pairs:
+        self._align()
+        n = len(self.ids)
+        sizes, fine = np.zeros((n, 4), dtype=np.int64), np.ones(n, dtype=bool)
+        for place, some, given_back in self.sizes:
+            np.add.at(sizes, place, some)
+            fine[place[~given_back]] = False
+        sizes[~fine] = 0
+        digests = [d.hexdigest() if d and is_fine else "" for d, is_fine in zip(self.digests, fine.tolist())]
+        yield _batch(n, block=[self.name] * n, doc=list(range(n)), doc_id=self.ids, groups_sha256=digests,
+                     **dict(zip(["n_a", "n_b", "n_groups", "n_links"], sizes.T)))
+        if not self.links:
             return
-        pair, document, times = (np.concatenate(x) for x in zip(*self.pairs))
-        order = np.lexsort((document, pair))
-        pair, document, times = pair[order], document[order], times[order]
-        again = np.flatnonzero((pair[1:] == pair[:-1]) & (document[1:] == document[:-1]))
-        if len(again):  # a very long text gives its links in several lots
-            first = np.setdiff1d(np.arange(len(pair)), again + 1)
-            pair, document, times = pair[first], document[first], np.add.reduceat(times, first)
+        key, times = summed(*map(np.concatenate, zip(*self.links)))
+        pair, document = unpacked(key)
+        pair, document, times = (x[fine[document]] for x in (pair, document, times))
         yield from self._postings(pair, document, True, 1)
         more, weight = times - 1, 1
         while more.any():
@@ -233,16 +340,16 @@ def inverted(docs: DataFrame, first: str, second: str) -> DataFrame:
         from pyspark import TaskContext
 
         aligner, task, number = opened(first, second), TaskContext.get().partitionId(), 0
-        block = Block(f"{task}-{number}")
+        block = Block(f"{task}-{number}", aligner)
         for batch in batches:
             for doc_id, text in zip(*batch.columns):
                 with no_collector():
-                    block.add(aligner, doc_id.as_py(), text.as_py())
+                    block.add(doc_id.as_py(), text.as_py())
                 if block.full():
                     yield from block.rows()
                     number += 1
-                    block = Block(f"{task}-{number}")
-        if block.documents:
+                    block = Block(f"{task}-{number}", aligner)
+        if block.ids:
             yield from block.rows()
 
     return docs.select("doc_id", "text").mapInArrow(
@@ -304,8 +411,7 @@ def token_groups(text: Column, first: str, second: str) -> Column:
     def groups(texts: pa.Array) -> pa.Array:
         aligner, out = opened(first, second), []
         for t in texts:
-            a, b = aligner.tokens(t.as_py())
-            out.append(described(a, b, *aligner.groups(a, b)) if len(a) else "")
+            out.append(aligner.described(t.as_py() or ""))
         return pa.array(out, pa.string())
 
     return groups(text)

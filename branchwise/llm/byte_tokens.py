@@ -31,6 +31,8 @@ from branchwise.llm.stretches import Remembered, no_collector, stretches
 # How texts are cut before merging: contractions, words, numbers, marks and white space.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 MARKS = ".,;:!?"
+# A byte that no text holds.
+BETWEEN = b"\xff"
 # Bytes that stand for themselves when a token is spelled.
 PRINTABLE = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
 # A printable character for every byte: itself, or the next one from U+0100 on.
@@ -60,10 +62,13 @@ class ByteTokenizer:
     """A vocabulary file opened for encoding and decoding: ranks, or a tokenizer's own JSON."""
 
     def __init__(self, file: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         tokenizer = Tokenizer.from_file(file) if file.endswith(".json") else from_ranks(file)
         self._merged = tokenizer.model.tokenize
+        joined = Tokenizer(tokenizer.model)
+        joined.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(shown(BETWEEN))
+        self._merged_joined = joined.encode_batch_fast
         self._split = regex.compile(SPLIT).findall
         self._matches = Remembered(self._match_ids)
         self.after_space = Remembered(self._stretch_ids)
@@ -89,6 +94,11 @@ class ByteTokenizer:
         ids = iter(self._matches([m for matches in cut for m in matches]))
         return [b"".join(islice(ids, len(matches))) for matches in cut]
 
+    def ids_after_space(self, text: str) -> list[int]:
+        """The ids of a space and a text, all merged in one call and none remembered."""
+        matches = BETWEEN.decode("utf-8", "surrogateescape").join(self._split(" " + text))
+        return self._merged_joined([shown(matches.encode("utf-8", "surrogateescape"))], add_special_tokens=False)[0].ids
+
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian 32-bit numbers."""
         out = []

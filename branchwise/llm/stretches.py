@@ -16,6 +16,7 @@ SLICE = 1 << 20
 KEPT = 150_000
 LONGEST = 64
 _CUT = re.compile(r"(?<=\S) ")
+_NO_CUT = re.compile(r" (?<!\S )")
 
 
 @contextmanager
@@ -30,13 +31,18 @@ def no_collector() -> Iterator[None]:
             gc.enable()
 
 
+def _cut(text: str) -> list[str]:
+    """``text`` without its cuts, which in most texts are all spaces."""
+    return _CUT.split(text) if _NO_CUT.search(text) else text.split(" ")
+
+
 def stretches(text: str) -> Iterator[list[str]]:
     """The stretches of ``text`` without the space before each, some at a time."""
     start = 0
     while start + SLICE < len(text) and (cut := _CUT.search(text, start + SLICE)):
-        yield _CUT.split(text[start:cut.start()])
+        yield _cut(text[start:cut.start()])
         start = cut.end()
-    yield _CUT.split(text[start:])
+    yield _cut(text[start:])
 
 
 class Remembered:

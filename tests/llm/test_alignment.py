@@ -99,3 +99,29 @@ def test_links_in_lots(monkeypatch):
         for pair, n in zip(pairs.tolist(), times.tolist()):
             got[pair >> 32, pair & 0xFFFFFFFF] += n
     assert got == {(5, 1): 4, (5, 2): 2, (6, 1): 2, (6, 2): 1, (7, 1): 1, (7, 4): 1}
+
+
+def rows_of(aligner, texts):
+    block = alignment.Block("0-0", aligner)
+    for i, text in enumerate(texts):
+        block.add(i, text)
+    return [row for batch in block.rows() for row in batch.to_pylist()]
+
+
+def test_a_recurring_stretch_is_aligned_once(monkeypatch):
+    aligned, links = [], alignment.links
+    monkeypatch.setattr(alignment, "links", lambda a, *others: aligned.append(len(a)) or links(a, *others))
+    rows = rows_of(alignment.Aligner(FIRST, SECOND), ["the cat"] * 50 + ["the cat the cat"])
+    assert sum(aligned) == 2 and [r["n_links"] for r in rows[:51]] == [2] * 50 + [4]
+
+
+def test_few_stretches_at_once_and_few_kept(monkeypatch):
+    # Made up: marks in the place of spaces, which the second tokenizer doesn't give back.
+    texts = [*TEXTS, "▁", "the cat ▁ the dog", "a\n", "b \n c", *TEXTS]
+    whole = rows_of(alignment.Aligner(FIRST, SECOND), texts)
+    assert [r["n_a"] for r in whole[16:18]] == [0, 0] and whole[18]["n_a"] > 0
+    monkeypatch.setattr(alignment, "CHARACTERS_AT_ONCE", 9)
+    monkeypatch.setattr(alignment, "KEPT", 3)
+    monkeypatch.setattr("branchwise.llm.stretches.SLICE", 5)
+    aligner = alignment.Aligner(FIRST, SECOND)
+    assert rows_of(aligner, texts) == whole and len(aligner.shown) < 12
